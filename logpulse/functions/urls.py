@@ -75,14 +75,15 @@ def course_id_from_path(path: Column | str) -> Column:
 
     Paths starting with '/class' take their third '/'-piece up to its last '.',
     which must be ASCII digits fitting an int; a missing or empty piece, no '.',
-    or other text gives NULL (malformed). Every other path gives 0. A piece that
+    or other text gives NULL (malformed), as does a missing path. Every other
+    path gives 0. A piece that
     is all digits before its last '.' is exactly ``digits '.' no-dots``.
     """
     p = _col(path)
     third = F.get(F.split(p, "/", -1), 2)
     stem = F.regexp_extract(third, r"^([0-9]+)\.[^.]*\z", 1)
     number = F.nullif(stem, F.lit("")).try_cast("int")
-    return F.when(p.startswith("/class"), number).otherwise(F.lit(0))
+    return F.when(p.isNull(), F.lit(None).cast("int")).when(p.startswith("/class"), number).otherwise(F.lit(0))
 
 
 def course_id_from_request(request: Column | str) -> Column:

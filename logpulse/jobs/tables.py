@@ -33,6 +33,40 @@ FROM ip_ranges
 GROUP BY city
 """
 
+# Reference SQL for the table queries, over the input tables registered as
+# views under their own names; portable between Spark SQL and DuckDB.
+CUSTOMER_NAMES_SQL = "SELECT c_custkey, c_name FROM customer"
+CUSTOMER_BALANCE_PLUS_10_SQL = "SELECT c_custkey, c_acctbal, c_acctbal + 10 AS acctbal_plus_10 FROM customer"
+NATION_NAMES_SQL = "SELECT n_nationkey, n_name AS nation_name FROM nation"
+ORDER_CUSTOMERS_SQL = "SELECT CAST(o_custkey AS BIGINT) AS o_custkey FROM orders"
+RICH_CUSTOMERS_OUTSIDE_NATION_7_SQL = (
+    "SELECT c_custkey, c_nationkey, c_acctbal FROM customer WHERE c_acctbal > 5000 AND c_nationkey <> 7"
+)
+CUSTOMERS_PER_NATION_SQL = "SELECT c_nationkey, COUNT(*) AS count FROM customer GROUP BY c_nationkey"
+CUSTOMERS_BY_BALANCE_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY c_acctbal DESC NULLS LAST, c_custkey ASC) AS BIGINT) AS pos,
+       c_custkey, c_name, c_acctbal
+FROM customer
+"""
+FIRST_20_CUSTOMERS_SQL = "SELECT c_custkey, c_name, c_acctbal FROM customer ORDER BY c_custkey LIMIT 20"
+K_CITY_RANGES_SQL = "SELECT start_ip, end_ip, city FROM ip_ranges WHERE city LIKE 'K%'"
+CUSTOMER_SELF_JOIN_SQL = """
+SELECT l.c_custkey, l.c_name AS left_name, r.c_name AS right_name
+FROM customer l JOIN customer r ON l.c_custkey = r.c_custkey
+"""
+UNLISTED_VISITS_SQL = """
+SELECT v.seq, v.value
+FROM (SELECT seq, value,
+             CASE WHEN strpos(value, ',') > 0 THEN split_part(value, ',', 2) END AS name
+      FROM visit_lines) v
+WHERE v.name IS NULL OR v.name NOT IN (SELECT name FROM blacklist)
+"""
+MISSING_NAME_VISITS_SQL = """
+SELECT split_part(value, ',', 1) AS day, split_part(value, ',', 2) AS name
+FROM visit_lines
+WHERE strpos(value, ',') > 0 AND split_part(value, ',', 2) IN ('', 'NULL')
+"""
+
 
 def _t(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
     return read_table_file(spark, tables_dir, name, spread_out)
