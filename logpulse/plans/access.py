@@ -113,6 +113,26 @@ def access_facts_ungeolocated(log: DataFrame, tz: str = "UTC", prefix: str = SIT
     return distinct_shipped(typed, *typed.columns[len(LINE_KEY) :]).drop(*LINE_KEY)
 
 
+def access_records(log: DataFrame, tz: str = "UTC", prefix: str = SITE_PREFIX) -> DataFrame:
+    """Every distinct shipped line once, accepted or not, from a single parse and shuffle.
+
+    Accepted lines carry the fact columns and a NULL ``reason``; rejected lines
+    carry their ``line`` and ``reason``. The raw line travels through the
+    shuffle only for rejected lines, so one pass feeds both the fact table and
+    the quarantine.
+    """
+    parsed = parse_access_lines(log, tz, prefix)
+    bad = F.col("reason").isNotNull()
+    cols = parsed.select(
+        *LINE_KEY,
+        "reason",
+        F.when(bad, F.col("line")).alias("line"),
+        *[F.when(~bad, F.col(c)).alias(c) for c in ("url", "cms_type", "cms_id", "ip", "time", "day")],
+        F.when(~bad, F.col("traffic_n")).alias("traffic"),
+    )
+    return distinct_shipped(cols, *cols.columns[len(LINE_KEY) :])
+
+
 def clean_access_log(
     log: DataFrame,
     ranges: DataFrame,

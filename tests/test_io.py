@@ -138,3 +138,12 @@ def test_with_position_is_global(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(7)
     got = [(r.pos, r.k) for r in with_position(df, [F.col("k").desc()]).collect()]
     assert sorted(got) == [(i + 1, 4999 - i) for i in range(5000)]
+
+
+def test_read_json_records_without_any_key(spark, scratch):
+    from logpulse.jobs.io import read_json_from
+
+    with open(f"{scratch}/m.json", "w", encoding="utf-8") as f:
+        f.write('{"topic": "t", "partition": 0, "offset": 5, "value": "a\\tb\\r\\n"}\n{"topic": "t", "partition": 1, "offset": 6}\n')
+    got = [tuple(r) for r in read_json_from(spark, f"{scratch}/m.json").collect()]
+    assert got == [(None, 5, 0, "t", "a\tb\r\n"), (None, 6, 1, "t", None)]
