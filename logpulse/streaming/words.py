@@ -132,22 +132,35 @@ def windowed_word_counts(
     slide: str | None = None,
     sep: str = " ",
     trigger: dict | None = None,
+    watermark: str | None = None,
 ) -> StreamingQuery:
     """Counts per epoch-aligned ``[start, end)`` window of ``ts`` and word; each token takes its line's time.
 
-    Without ``slide`` windows do not overlap. No watermark: late lines still
-    count in their own windows, and the whole table is re-emitted each trigger.
-    A slide longer than the window is rejected when the query is defined,
-    before the stream starts.
+    Without ``slide`` windows do not overlap. By default there is no watermark:
+    late lines still count in their own windows, every window stays in state
+    and the whole table replaces ``target`` on each trigger. With
+    ``watermark`` (a delay such as ``"10 minutes"``) state is bounded: each
+    window is written once, under its batch id, after the watermark passes its
+    end, and lines later than the delay are dropped. A slide longer than the
+    window is rejected when the query is defined, before the stream starts.
     """
     win = F.window(F.col(ts), size, slide) if slide else F.window(F.col(ts), size)
+    tokens = words(stream, "value", sep, ts)
+    if watermark is not None:
+        tokens = tokens.withWatermark(ts, watermark)
     counts = (
-        words(stream, "value", sep, ts)
-        .groupBy(win.alias("w"), "word")
+        tokens.groupBy(win.alias("w"), "word")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count")
     )
-    return complete_table(counts, target, checkpoint, trigger)
+    if watermark is None:
+        return complete_table(counts, target, checkpoint, trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, target, batch_id)
+
+    writer = counts.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def word_counts_to_jdbc(

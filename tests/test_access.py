@@ -159,3 +159,14 @@ def test_normalize_log_time_query(spark, sf):
         if len(t) >= 5:
             want[key] = R.access_time(f"{t[3]} {t[4]}")
     assert got == want
+
+
+def test_overlapping_ranges_are_rejected(spark, scratch):
+    from logpulse.operators.geo import overlapping_ranges, require_disjoint
+
+    ok = spark.createDataFrame([(0, 100, "A"), (101, 70000, "B"), (200000, 300000, "C")], "start_ip bigint, end_ip bigint, city string")
+    require_disjoint(ok)
+    bad = ok.unionByName(spark.createDataFrame([(65000, 65600, "D")], "start_ip bigint, end_ip bigint, city string"))
+    assert {r.city for r in overlapping_ranges(bad).collect()} == {"D"}
+    with pytest.raises(ValueError):
+        require_disjoint(bad)

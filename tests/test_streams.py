@@ -141,3 +141,19 @@ def test_windowed_course_clicks_use_log_wall_clock(spark, scratch):
     got = sorted((str(r.window_start), str(r.window_end), r.clicks) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("2024-02-20 09:30:00", "2024-02-20 10:30:00", 1), ("2024-02-20 10:00:00", "2024-02-20 11:00:00", 1),
                    ("2024-03-01 09:30:00", "2024-03-01 10:30:00", 1), ("2024-03-01 10:00:00", "2024-03-01 11:00:00", 1)]
+
+
+def test_watermarked_windows_are_written_once(spark, scratch):
+    base = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+    first = [(1, base + dt.timedelta(seconds=1), "a"), (2, base + dt.timedelta(seconds=12), "a b")]
+    second = [(3, base + dt.timedelta(seconds=40), "c"), (4, base + dt.timedelta(seconds=2), "late")]
+    spark.createDataFrame(first, TEXT_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    start = lambda: SW.windowed_word_counts(SS.stream_table_files(spark, f"{scratch}/in", TEXT_LINES, 1), "arrived",
+                                            "10 seconds", f"{scratch}/out", f"{scratch}/ck", watermark="5 seconds")
+    run(start())
+    spark.createDataFrame(second, TEXT_LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    run(start())
+    got = sorted((r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    # The watermark (40 s - 5 s) closes the first two windows, each written once; the line at
+    # second 2 arrived while its window was still open, so it counts. Window [40, 50) stays open.
+    assert got == [(0, "a", 1), (0, "late", 1), (10, "a", 1), (10, "b", 1)]
