@@ -25,8 +25,17 @@ def _ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_file(spark, tables_dir, "ip_ranges")
 
 
-def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.clean_access_log(_log(spark, tables_dir), _ranges(spark, tables_dir))
+VIEW_COLUMNS = ["cms_type", "cms_id", "day"]
+TRAFFIC_COLUMNS = ["cms_type", "cms_id", "traffic", "day"]
+CITY_COLUMNS = ["cms_type", "cms_id", "city", "day"]
+
+
+def _facts(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return A.clean_access_log(_log(spark, tables_dir), _ranges(spark, tables_dir), columns=columns)
+
+
+def _plain(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return A.access_facts_ungeolocated(_log(spark, tables_dir), columns=columns)
 
 
 def format_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,32 +60,32 @@ def access_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per day and video over all days, no limit (city is not needed, so no geo join)."""
-    return A.daily_views(A.access_facts_ungeolocated(_log(spark, tables_dir)))
+    return A.daily_views(_plain(spark, tables_dir, VIEW_COLUMNS))
 
 
 def daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes served per day and video over all days, no limit."""
-    return A.daily_traffic(A.access_facts_ungeolocated(_log(spark, tables_dir)))
+    return A.daily_traffic(_plain(spark, tables_dir, TRAFFIC_COLUMNS))
 
 
 def daily_city_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views per day, city and video."""
-    return A.daily_city_views(_facts(spark, tables_dir))
+    return A.daily_city_views(_facts(spark, tables_dir, CITY_COLUMNS))
 
 
 def top_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most viewed videos per day and city."""
-    return A.top_per_city(_facts(spark, tables_dir))
+    return A.top_per_city(_facts(spark, tables_dir, CITY_COLUMNS))
 
 
 def top_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed videos per day."""
-    return A.top_videos_per_day(A.access_facts_ungeolocated(_log(spark, tables_dir)), TOP_N)
+    return A.top_videos_per_day(_plain(spark, tables_dir, VIEW_COLUMNS), TOP_N)
 
 
 def top_traffic_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten videos with most bytes served per day."""
-    return A.top_traffic_per_day(A.access_facts_ungeolocated(_log(spark, tables_dir)), TOP_N)
+    return A.top_traffic_per_day(_plain(spark, tables_dir, TRAFFIC_COLUMNS), TOP_N)
 
 
 def daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:

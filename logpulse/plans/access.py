@@ -104,13 +104,21 @@ def format_rejects(log: DataFrame) -> DataFrame:
     )
 
 
-def access_facts_ungeolocated(log: DataFrame, tz: str = "UTC", prefix: str = SITE_PREFIX) -> DataFrame:
-    """Accepted, distinct facts without ``city`` (for reports that do not need it)."""
+UNGEOLOCATED_COLUMNS = ["url", "cms_type", "cms_id", "traffic", "ip", "time", "day"]
+
+
+def access_facts_ungeolocated(
+    log: DataFrame, tz: str = "UTC", prefix: str = SITE_PREFIX, columns: list[str] | None = None
+) -> DataFrame:
+    """Accepted, distinct facts without ``city``, limited to ``columns`` (all by default).
+
+    Reports name only the columns they use, so the deduplicating shuffle
+    carries no long URL or time text that they would drop afterwards.
+    """
+    wanted = columns or UNGEOLOCATED_COLUMNS
     parsed = keep_where(parse_access_lines(log, tz, prefix), F.col("reason").isNull())
-    typed = parsed.select(
-        *LINE_KEY, "url", "cms_type", "cms_id", F.col("traffic_n").alias("traffic"), "ip", "time", "day"
-    )
-    return distinct_shipped(typed, *typed.columns[len(LINE_KEY) :]).drop(*LINE_KEY)
+    typed = parsed.withColumnRenamed("traffic", "_traffic_text").withColumnRenamed("traffic_n", "traffic")
+    return distinct_shipped(typed, *wanted).drop(*LINE_KEY)
 
 
 def access_records(log: DataFrame, tz: str = "UTC", prefix: str = SITE_PREFIX) -> DataFrame:
@@ -139,10 +147,20 @@ def clean_access_log(
     tz: str = "UTC",
     prefix: str = SITE_PREFIX,
     default_city: str = UNKNOWN_CITY,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Typed, geolocated access facts: one row per accepted distinct shipped line."""
-    facts = access_facts_ungeolocated(log, tz, prefix)
-    return geo_enrich(facts, ranges, "ip", "city", default_city).select(*FACT_COLUMNS)
+    """Typed, geolocated access facts: one row per accepted distinct shipped line.
+
+    With ``columns`` only those fact columns are produced (``city`` needs ``ip``).
+    """
+    wanted = columns or FACT_COLUMNS
+    base = [c for c in wanted if c != "city"]
+    if "city" in wanted and "ip" not in base:
+        base.append("ip")
+    facts = access_facts_ungeolocated(log, tz, prefix, base)
+    if "city" in wanted:
+        facts = geo_enrich(facts, ranges, "ip", "city", default_city)
+    return facts.select(*wanted)
 
 
 def access_rejects(log: DataFrame, tz: str = "UTC", prefix: str = SITE_PREFIX) -> DataFrame:

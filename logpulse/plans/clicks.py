@@ -76,13 +76,18 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def clean_click_log(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+CLICK_COLUMNS = ["ip", "time", "course_id", "status_code", "referer"]
+
+
+def clean_click_log(messages: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Typed course clicks ``ip, time, course_id, status_code, referer`` of accepted messages.
 
-    Messages whose path is not a course page (course id 0) are dropped, not rejected.
+    Messages whose path is not a course page (course id 0) are dropped, not
+    rejected. With ``columns`` only those click columns are kept, which also
+    narrows the deduplicating shuffle.
     """
     parsed = keep_where(parse_click_messages(messages), F.col("keep"))
-    cols = ["ip", "time", "course_id", "status_code", "referer"]
+    cols = columns or CLICK_COLUMNS
     if dedupe:
         return distinct_messages(parsed, *cols).select(*cols)
     return parsed.select(*cols)
