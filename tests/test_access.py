@@ -99,6 +99,7 @@ def test_top_videos_per_day(spark, sf):
 
 
 def test_ties_rank_by_lowest_id(spark):
+    # Made-up facts: four videos tied in one city.
     rows = [("v", "video", cms, 1, "1.2.3.4", "Kar", "2024-03-05 10:00:00", "20240305") for cms in (9, 4, 7, 5)]
     facts = spark.createDataFrame(rows, "url string, cms_type string, cms_id bigint, traffic bigint, ip string, "
                                         "city string, time string, day string")
@@ -141,6 +142,7 @@ def test_plans_stay_on_the_jvm_and_avoid_nested_loops(spark, sf):
 def test_geo_enrich_bounds_and_gaps(spark):
     from logpulse.operators.geo import geo_enrich
 
+    # Made-up ranges, cities and addresses.
     ranges = spark.createDataFrame([(16909056, 16909311, "Ash"), (16909568, 16909600, "Bree")],
                                    "start_ip bigint, end_ip bigint, city string")
     ips = spark.createDataFrame([("1.2.3.0",), ("1.2.3.255",), ("1.2.4.0",), ("1.2.5.32",), ("::1",), (None,)], "ip string")
@@ -164,6 +166,7 @@ def test_normalize_log_time_query(spark, sf):
 def test_overlapping_ranges_are_rejected(spark, scratch):
     from logpulse.operators.geo import overlapping_ranges, require_disjoint
 
+    # Made-up ranges.
     ok = spark.createDataFrame([(0, 100, "A"), (101, 70000, "B"), (200000, 300000, "C")], "start_ip bigint, end_ip bigint, city string")
     require_disjoint(ok)
     bad = ok.unionByName(spark.createDataFrame([(65000, 65600, "D")], "start_ip bigint, end_ip bigint, city string"))

@@ -36,6 +36,7 @@ def test_read_lines_keeps_controls_and_empty_lines(spark, scratch):
 
 
 def test_read_delimited_positions_and_empties(spark, scratch):
+    # Made-up sign-in lines.
     with open(f"{scratch}/v.txt", "w", encoding="utf-8") as f:
         f.write("20240301,ana\n20240301,\nnocomma\n20240302,NULL,vip\n,\n20240303, ana \n")
     df = SF.read_delimited(spark, f"{scratch}/v.txt", StructType.fromDDL("day string, name string"))
@@ -92,6 +93,7 @@ def test_partition_replacement(spark, scratch):
 
 
 def test_jdbc_write_read_and_atomic_replace(spark):
+    # Made-up daily views in an in-process database.
     url = "jdbc:derby:memory:iotest;create=true"
     SJ.execute(spark, url, [("CREATE TABLE views (day VARCHAR(8), cms_id BIGINT, times BIGINT)", [])])
     rows = [("20240301", i, i * 2) for i in range(50)] + [("20240302", 1, 5)]
@@ -121,6 +123,7 @@ def test_jdbc_errors_raise(spark):
 def test_federated_join_qualifies_names(spark):
     from logpulse.jobs.io import federated_join
 
+    # Made-up customers and nations.
     customers = spark.createDataFrame([(1, "c1", 0), (2, "c2", None), (3, "c3", 9)], "c_custkey bigint, c_name string, c_nationkey int")
     nations = spark.createDataFrame([(0, "N0"), (1, "N1")], "N_NATIONKEY int, N_NAME string")
     assert [tuple(r) for r in federated_join(customers, nations).collect()] == [(1, "c1", "N0")]

@@ -23,6 +23,7 @@ def run(query):
 
 
 def test_per_batch_counts_have_no_carry_over(spark, scratch):
+    # Made-up text lines, one file per micro-batch.
     land_text(f"{scratch}/in", "1.txt", ["a b a"])
     land_text(f"{scratch}/in", "2.txt", ["b c"])
     os.utime(f"{scratch}/in/2.txt", (2e9, 2e9))
@@ -70,6 +71,8 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
 
 
 def _messages(spark, rows, folder):
+    """Land made-up click messages (offset, value, minute) as one Parquet file."""
+
     def msg(offset, value, minute):
         ts = dt.datetime(2024, 3, 1, 0, minute, tzinfo=dt.timezone.utc)
         return ("course_clicks", 0, offset, ts, None, None if value is None else bytearray(value.encode()))
@@ -77,6 +80,7 @@ def _messages(spark, rows, folder):
 
 
 def click(day, course, ref="-"):
+    """A made-up click-log line for the tests."""
     return f"1.2.3.4\t{day} 10:00:00\t\"GET /class/{course}.html HTTP/1.1\"\t200\t{ref}"
 
 
@@ -114,6 +118,7 @@ def test_compaction_ignores_unfinished_batches(spark, scratch):
 
 
 def test_blacklist_filter_passes_everything_else(spark, scratch):
+    # Made-up sign-in lines and names.
     rows = [(1, None, "20240301,kai"), (2, None, "20240301,Kai"), (3, None, "20240301,kai "), (4, None, "20240301,"),
             (5, None, "nocomma"), (6, None, "20240302,kai,vip"), (7, None, "20240302,mo")]
     spark.createDataFrame(rows, TEXT_LINES).write.parquet(f"{scratch}/in")
