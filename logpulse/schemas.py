@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -104,5 +103,3 @@ REPORT_UNION = _schema(
 )
 
 TEXT_LINES = _schema(("seq", LongType()), ("arrived", TimestampType()), ("value", StringType()))
-
-WORD_FLAG = _schema(("name", StringType()), ("listed", BooleanType()))

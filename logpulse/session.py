@@ -82,4 +82,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["fresh_dir", "local_path", "path_exists", "read_table_file", "shared_dir", "table_path"]
+__all__ = ["cluster_settings", "fresh_dir", "local_path", "path_exists", "read_table_file", "shared_dir", "spread", "table_path"]
+
+
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a job reading ``input_bytes`` on ``cores`` cores.
+
+    Scan splits of ``partition_bytes`` keep each task's input in memory; the
+    initial shuffle partition count gives shuffle blocks of roughly the same
+    size (adaptive execution then coalesces small ones and splits skewed
+    ones), and never fewer than two waves of tasks. Apply with
+    ``spark.conf.set`` before building the job.
+    """
+    shuffle = max(2 * cores, input_bytes // partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }

@@ -173,3 +173,24 @@ def test_overlapping_ranges_are_rejected(spark, scratch):
     assert {r.city for r in overlapping_ranges(bad).collect()} == {"D"}
     with pytest.raises(ValueError):
         require_disjoint(bad)
+
+
+def test_format_job_writes_lines_and_quarantine_once(spark, sf, scratch):
+    log = _log(spark, sf)
+    AJ.format_job(log, f"{scratch}/lines", f"{scratch}/rejects")
+    want = Counter("\t".join(r) for r in A.format_access_log(log).collect())
+    got = Counter(r.value for r in spark.read.option("lineSep", "\n").text(f"{scratch}/lines").collect())
+    assert got == want
+    rejected = spark.read.parquet(f"{scratch}/rejects")
+    assert rejected.count() + sum(want.values()) == len(R.distinct_lines(sf))
+    with pytest.raises(Exception):
+        AJ.format_job(log, f"{scratch}/lines", f"{scratch}/rejects2")
+
+
+def test_cluster_settings_scale_with_input():
+    from logpulse.session import cluster_settings
+
+    small = cluster_settings(10 << 20, 8)
+    big = cluster_settings(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
