@@ -187,3 +187,23 @@ def compact_course_counts(spark: SparkSession, target: str, snapshot: str) -> Da
         totals = course_totals(spark, target, snapshot)
         totals.write.mode("overwrite").parquet(folder)
     return spark.read.schema(COURSE_DELTA).parquet(folder)
+
+
+def click_counter_job(
+    spark: SparkSession,
+    brokers: str,
+    topics: list[str] | str,
+    target: str,
+    checkpoint: str,
+    interval: str = "60 seconds",
+) -> StreamingQuery:
+    """Keep both course counter stores current from the click topic, one micro-batch per ``interval``.
+
+    Offsets are tracked in ``checkpoint``, so a restart resumes after the last
+    completed batch; each batch's increments are stored under ``target`` and
+    read with :func:`store_totals`. Needs the Spark Kafka connector.
+    """
+    from logpulse.streaming.sources import stream_kafka
+
+    stream = stream_kafka(spark, brokers, topics)
+    return accumulate_store_counts(stream, target, checkpoint, {"processingTime": interval})

@@ -102,6 +102,26 @@ def running_word_count(
     return complete_table(counts, target, checkpoint, trigger)
 
 
+def running_total(
+    stream: DataFrame,
+    keys: list[str],
+    value: str | None,
+    target: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    name: str = "total",
+) -> StreamingQuery:
+    """Checkpointed running totals per key: the previous total (or 0) plus this batch's sum.
+
+    ``value`` is summed as a 64-bit integer; with ``value=None`` each row adds 1.
+    The totals live in Spark's state store, resume from ``checkpoint`` after a
+    restart, never expire, and replace ``target`` on every trigger.
+    """
+    amount = F.lit(1) if value is None else F.col(value)
+    totals = stream.groupBy(*keys).agg(F.sum(amount.cast("bigint")).cast("bigint").alias(name))
+    return complete_table(totals, target, checkpoint, trigger)
+
+
 def stateful_word_count(
     stream: DataFrame, target: str, checkpoint: str, sep: str = " ", trigger: dict | None = None
 ) -> StreamingQuery:
@@ -109,8 +129,7 @@ def stateful_word_count(
 
     A restart with the same checkpoint resumes the totals; keys never expire.
     """
-    totals = words(stream, "value", sep).groupBy("word").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
-    return complete_table(totals, target, checkpoint, trigger)
+    return running_total(words(stream, "value", sep), ["word"], None, target, checkpoint, trigger)
 
 
 def complete_table(agg: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
