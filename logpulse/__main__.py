@@ -1,6 +1,7 @@
 """Command-line entry points for the production jobs.
 
-Run with ``spark-submit -m logpulse <command> ...`` or ``python -m logpulse``;
+Run with ``python -m logpulse <command> ...``, or on a cluster with
+``spark-submit --py-files logpulse.zip logpulse/__main__.py <command> ...``;
 the session comes from the submitting environment.
 
     format      raw shipped lines -> tab-separated text + quarantine
