@@ -78,6 +78,12 @@ def top_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_per_city(_facts(spark, tables_dir, CITY_COLUMNS))
 
 
+def city_traffic_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of video served per day and city."""
+    facts = _facts(spark, tables_dir, ["cms_type", "traffic", "city", "day"])
+    return A.city_traffic(facts)
+
+
 def top_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed videos per day."""
     return A.top_videos_per_day(_plain(spark, tables_dir, VIEW_COLUMNS), TOP_N)

@@ -234,6 +234,11 @@ def daily_city_views(facts: DataFrame, day: str | None = None, cms_type: str = "
     return _views(_for_day(facts, day), ["day", "city", "cms_id"], cms_type).select("day", "city", "cms_id", "times")
 
 
+def city_traffic(facts: DataFrame, day: str | None = None, cms_type: str = "video") -> DataFrame:
+    """Bytes served per day and city for ``cms_type`` facts (``traffics``); 'unknown' is a city."""
+    return _traffic(_for_day(facts, day), ["day", "city"], cms_type).select("day", "city", "traffics")
+
+
 def rank_within(
     df: DataFrame, groups: list[str], measure: str, n: int | None, rank_col: str, tiebreak: str = "cms_id"
 ) -> DataFrame:

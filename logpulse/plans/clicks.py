@@ -146,3 +146,22 @@ def referral_clicks(clicks: DataFrame) -> DataFrame:
             "click_count",
         )
     )
+
+
+def top_referral_hosts(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` referring hosts that brought most course clicks each day, ties broken by host.
+
+    Counting is partial per task before the shuffle, and the rank filter is
+    planned as a per-day limit, so a dominant host costs one row per task.
+    """
+    from pyspark.sql import Window
+
+    per_host = (
+        clicks.select(day_of_compact_time(F.col("time")).alias("day"), referer_host(F.col("referer")).alias("host"))
+        .where(F.col("host") != "")
+        .groupBy("day", "host")
+        .agg(F.count(F.lit(1)).alias("click_count"))
+    )
+    w = Window.partitionBy("day").orderBy(F.desc("click_count"), F.asc("host"))
+    ranked = per_host.withColumn("host_rank", F.row_number().over(w))
+    return ranked.where(F.col("host_rank") <= n).select("day", "host", "click_count", "host_rank")

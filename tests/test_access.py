@@ -194,3 +194,10 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_city_traffic_per_day(spark, sf):
+    facts, _ = R.clean_access(sf)
+    want = _video_counts(facts, lambda f: (f[7], f[5]), lambda f: f[3])
+    got = {(r.day, r.city): r.traffics for r in J.city_traffic_per_day(spark, sf).collect()}
+    assert got == want

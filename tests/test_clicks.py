@@ -87,3 +87,13 @@ def test_upsert_by_key_last_write_wins(spark):
     updates = spark.createDataFrame([("a", 5, 30), ("a", 4, 25), ("c", 7, 5), ("b", 9, 1)], "k string, v int, ts int")
     got = {r.k: r.v for r in C.upsert_by_key(current, updates, ["k"], "ts").collect()}
     assert got == {"a": 5, "b": 2, "c": 7}
+
+
+def test_top_referral_hosts_per_day(spark, sf):
+    clicks = [p[1] for p in map(R.parse_click, R.distinct_messages(sf).values()) if p[0] == "click"]
+    per = Counter((c[1][:8], R.referer_host(c[4])) for c in clicks if R.referer_host(c[4]))
+    days = {}
+    for (day, host), n in per.items():
+        days.setdefault(day, []).append((-n, host))
+    want = {(d, h, -n, i) for d, xs in days.items() for i, (n, h) in enumerate(sorted(xs)[:5], start=1)}
+    assert {tuple(r) for r in J.top_referral_hosts_per_day(spark, sf).collect()} == want
