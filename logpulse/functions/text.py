@@ -35,7 +35,11 @@ def tokenize(col: Column | str, sep: str = " ") -> Column:
     """
     c = _col(col)
     pat = literal_pattern(sep)
-    stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    if len(sep) == 1:
+        # Trimming one character needs no regex.
+        stripped = F.rtrim(c, F.lit(sep))
+    else:
+        stripped = F.regexp_replace(c, f"(?:{pat})+\\z", "")
     empty = F.array().cast("array<string>")
     return (
         F.when(c == F.lit(""), F.array(F.lit("")))

@@ -35,7 +35,7 @@ def test_tokenize_matches_brute_force_on_random_text(spark):
     alphabet = [" ", " ", "a", "b", "\t", "é", "数", "|"]
     texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(400)]
     df = spark.createDataFrame([(t,) for t in texts], "v string")
-    for sep in (" ", "|"):
+    for sep in (" ", "|", "\t"):
         got = [r[0] for r in df.select(tokenize("v", sep)).collect()]
         assert got == [java_split(t, sep) for t in texts]
 
