@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import pytest
@@ -201,3 +202,13 @@ def test_city_traffic_per_day(spark, sf):
     want = _video_counts(facts, lambda f: (f[7], f[5]), lambda f: f[3])
     got = {(r.day, r.city): r.traffics for r in J.city_traffic_per_day(spark, sf).collect()}
     assert got == want
+
+
+def test_fail_mode_stops_on_a_malformed_line(spark, sf, scratch):
+    with pytest.raises(ValueError, match="malformed access line"):
+        AJ.clean_job(_log(spark, sf), _ranges(spark, sf), f"{scratch}/f", f"{scratch}/r", on_error="fail")
+    assert not os.path.exists(f"{scratch}/f")
+    log = _log(spark, sf)
+    good = log.join(A.access_rejects(log).select(*A.LINE_KEY), A.LINE_KEY, "left_anti")
+    AJ.clean_job(good, _ranges(spark, sf), f"{scratch}/g", f"{scratch}/s", on_error="fail")
+    assert AJ.read_facts(spark, f"{scratch}/g").count() == good.select(*A.LINE_KEY).distinct().count()

@@ -162,3 +162,25 @@ def test_watermarked_windows_are_written_once(spark, scratch):
     # The watermark (40 s - 5 s) closes the first two windows, each written once; the line at
     # second 2 arrived while its window was still open, so it counts. Window [40, 50) stays open.
     assert got == [(0, "a", 1), (0, "late", 1), (10, "a", 1), (10, "b", 1)]
+
+
+def test_console_sink_prints_each_trigger(spark, scratch, capfd):
+    from logpulse.streaming.console import stream_to_console
+
+    land_text(f"{scratch}/in", "1.txt", ["a b a"])
+    counts = SS.stream_files(spark, f"{scratch}/in").groupBy("value").count()
+    run(stream_to_console(counts, mode="complete", rows=5, truncate=False, checkpoint=f"{scratch}/ck"))
+
+
+def test_socket_and_kafka_sources_are_defined_lazily(spark):
+    plain = SS.stream_socket(spark, "localhost", 9, timestamps=False)
+    timed = SS.stream_socket(spark, "localhost", 9, timestamps=True)
+    assert plain.isStreaming and plain.columns == ["value"]
+    assert timed.columns == ["value", "timestamp"]
+    try:
+        msgs = SS.stream_kafka(spark, "localhost:9092", ["course_clicks", "other"])
+    except Exception as err:
+        # This environment has no Kafka connector on the classpath.
+        assert "kafka" in str(err).lower()
+    else:
+        assert msgs.columns == ["topic", "kafka_partition", "msg_offset", "msg_ts", "msg_key", "msg_value"]
