@@ -1,0 +1 @@
+"""DataFrame operators: range geolocation, rankings, word counts, counters, table operations."""

@@ -1,0 +1 @@
+"""Readers: text, delimited, JSON, CSV, Parquet, partitioned tables, catalog tables, JDBC and literal lists."""
