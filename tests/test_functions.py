@@ -166,3 +166,28 @@ def test_counter_codec_round_trip(spark):
     assert [r.m for r in got] == [5, -1, 2**40, 0]
     text = spark.createDataFrame([(bytearray(b"654"),), (bytearray(b"x1"),)], "v binary")
     assert [r[0] for r in text.select(decode_counter("v")).collect()] == [654, None]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.reference import content_ref as ref_content_ref
+from tests.reference import course_of, referer_host as ref_referer_host
+
+URLISH = st.text(alphabet=list("/:.?=ab12 é"), max_size=14)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(URLISH, min_size=1, max_size=150))
+def test_url_rules_match_brute_force(spark, texts):
+    from logpulse.functions.urls import course_id_from_path
+
+    rows = [(t, P + t, "/class" + t) for t in texts]
+    df = spark.createDataFrame(rows, "r string, u string, p string").select(
+        referer_host("r").alias("h"), content_ref("u").alias("c"), course_id_from_path("p").alias("k")
+    )
+    got = df.collect()
+    for (r, u, p), g in zip(rows, got):
+        assert g.h == ref_referer_host(r)
+        assert (g.c.cms_type, g.c.cms_id, g.c.malformed) == ref_content_ref(u)
+        assert g.k == course_of(p)
