@@ -130,7 +130,7 @@ def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.sql_query(spark, CITY_RANGES_SQL, ip_ranges=_t(spark, tables_dir, "ip_ranges"))
+    return T.sql_query(spark, CITY_RANGES_SQL, keep_views=False, ip_ranges=_t(spark, tables_dir, "ip_ranges"))
 
 
 def self_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,11 +108,20 @@ def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, col_name string, data_type string, nullable boolean")
 
 
-def sql_query(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:
-    """Register ``views`` as temporary views and run ``text`` over them."""
+def sql_query(spark: SparkSession, text: str, keep_views: bool = True, **views: DataFrame) -> DataFrame:
+    """Register ``views`` as temporary views and run ``text`` over them.
+
+    The query is analyzed when it is created, so with ``keep_views=False`` the
+    views are dropped again at once and cannot shadow catalog tables of the
+    same names later in the session.
+    """
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    return spark.sql(text)
+    result = spark.sql(text)
+    if not keep_views:
+        for name in views:
+            spark.catalog.dropTempView(name)
+    return result
 
 
 def self_join(df: DataFrame, key: str, value: str, left_name: str, right_name: str) -> DataFrame:

@@ -68,3 +68,11 @@ def test_describe_schema(spark, sf):
         (1, "topic", "string", True), (2, "kafka_partition", "int", True), (3, "msg_offset", "bigint", True),
         (4, "msg_ts", "timestamp", True), (5, "msg_key", "binary", True), (6, "msg_value", "binary", True),
     ]
+
+
+def test_sql_query_leaves_no_view_behind(spark, sf):
+    out = J.sql_query(spark, sf)
+    assert not spark.catalog.tableExists("ip_ranges") or not any(
+        t.name == "ip_ranges" and t.isTemporary for t in spark.catalog.listTables()
+    )
+    assert out.count() == len(duck(sf, J.CITY_RANGES_SQL))
