@@ -18,6 +18,9 @@ from logpulse.operators.counters import decode_counter, encode_counter
 from tests.reference import java_split
 
 
+# All log times, URLs, request lines, referrers and addresses below are made up for the tests.
+
+
 def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).collect()[0]["r"]
 

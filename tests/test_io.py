@@ -14,6 +14,7 @@ DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def test_write_text_turns_null_into_empty_and_refuses_existing(spark, scratch):
+    # Made-up rows.
     df = spark.createDataFrame([("a", None, "1"), ("b", "x\ty", None)], "p string, q string, r string")
     out = f"{scratch}/text"
     S.write_text(df, out)
@@ -47,6 +48,7 @@ def test_read_delimited_positions_and_empties(spark, scratch):
 
 
 def test_read_json_unions_keys_sorted(spark, scratch):
+    # Made-up records.
     with open(f"{scratch}/r.json", "w", encoding="utf-8") as f:
         f.write('{"b": 1, "a": "x"}\n{"a": "y\\t", "c": 2.5}\n{"b": 3}\n')
     df = SF.read_json(spark, f"{scratch}/r.json")
@@ -56,6 +58,7 @@ def test_read_json_unions_keys_sorted(spark, scratch):
 
 
 def test_read_csv_infers_bigint(spark, scratch):
+    # Made-up ranges and city names.
     with open(f"{scratch}/r.csv", "w", encoding="utf-8") as f:
         f.write("start_ip,end_ip,city\n3000000000,3000000255,Kåra-Lo\n1,2,\"A, B\"\n")
     df = SF.read_csv(spark, f"{scratch}/r.csv")
@@ -144,6 +147,7 @@ def test_with_position_is_global(spark):
 
 
 def test_read_json_records_without_any_key(spark, scratch):
+    # Made-up message records.
     from logpulse.jobs.io import read_json_from
 
     with open(f"{scratch}/m.json", "w", encoding="utf-8") as f:
