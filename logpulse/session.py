@@ -69,11 +69,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a 'file:' scheme, for the few helpers that touch the local file system."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -82,7 +77,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["cluster_settings", "fresh_dir", "local_path", "path_exists", "read_table_file", "shared_dir", "spread", "table_path"]
+__all__ = ["cluster_settings", "fresh_dir", "path_exists", "read_table_file", "shared_dir", "spread", "table_path"]
 
 
 def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:

@@ -2,7 +2,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from logpulse.jobs import access as J
 from logpulse.plans import access as A

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from logpulse.schemas import CLICK_MESSAGES, TEXT_LINES
 from logpulse.streaming import clicks as SC
