@@ -28,7 +28,7 @@ REPLACED_DAY = "20240305"
 CLEARED_DAY = "20240306"
 
 CITY_RANGES_SQL = """
-SELECT city, COUNT(*) AS ranges, SUM(end_ip - start_ip + 1) AS addresses
+SELECT city, COUNT(*) AS ranges, CAST(SUM(end_ip - start_ip + 1) AS BIGINT) AS addresses
 FROM ip_ranges
 GROUP BY city
 """
