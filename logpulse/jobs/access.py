@@ -14,6 +14,25 @@ from logpulse.plans import access_jobs as J
 from logpulse.session import fresh_dir, read_table_file
 
 REPORT_DAY = "20240305"
+
+# Reference SQL (DuckDB) for geo_enrich: each distinct client address with its
+# range's city by a plain range join, or 'unknown'.
+IP_CITIES_SQL = r"""
+WITH ips AS (
+    SELECT DISTINCT split_part(line, ' ', 1) AS ip FROM access_log WHERE line <> ''
+), parsed AS (
+    SELECT ip,
+           CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+                 AND CAST(split_part(ip, '.', 1) AS BIGINT) <= 255 AND CAST(split_part(ip, '.', 2) AS BIGINT) <= 255
+                 AND CAST(split_part(ip, '.', 3) AS BIGINT) <= 255 AND CAST(split_part(ip, '.', 4) AS BIGINT) <= 255
+                THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+                   + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT)
+           END AS addr
+    FROM ips
+)
+SELECT p.ip, COALESCE(r.city, 'unknown') AS city
+FROM parsed p LEFT JOIN ip_ranges r ON p.addr BETWEEN r.start_ip AND r.end_ip
+"""
 TOP_N = 10
 
 

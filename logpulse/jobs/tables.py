@@ -61,6 +61,18 @@ FROM (SELECT seq, value,
       FROM visit_lines) v
 WHERE v.name IS NULL OR v.name NOT IN (SELECT name FROM blacklist)
 """
+LINE_TOKENS_SQL = """
+SELECT seq,
+       CASE WHEN value = '' THEN ['']
+            WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+            ELSE string_split(rtrim(value, ' '), ' ') END AS tokens
+FROM socket_lines
+"""
+WORD_COUNTS_SQL = f"""
+SELECT word, COUNT(*) AS count
+FROM (SELECT unnest(tokens) AS word FROM ({LINE_TOKENS_SQL}) t) w
+GROUP BY word
+"""
 MISSING_NAME_VISITS_SQL = """
 SELECT split_part(value, ',', 1) AS day, split_part(value, ',', 2) AS name
 FROM visit_lines

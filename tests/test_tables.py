@@ -20,12 +20,13 @@ CASES = [
     (J.sql_query, J.CITY_RANGES_SQL),
     (J.exclude_listed, J.UNLISTED_VISITS_SQL),
     (J.filter_missing, J.MISSING_NAME_VISITS_SQL),
+    (J.word_count, J.WORD_COUNTS_SQL),
 ]
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in ("customer", "nation", "orders", "ip_ranges", "visit_lines", "blacklist"):
+    for t in ("customer", "nation", "orders", "ip_ranges", "visit_lines", "blacklist", "socket_lines", "access_log"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
@@ -76,3 +77,14 @@ def test_sql_query_leaves_no_view_behind(spark, sf):
         t.name == "ip_ranges" and t.isTemporary for t in spark.catalog.listTables()
     )
     assert out.count() == len(duck(sf, J.CITY_RANGES_SQL))
+
+
+@pytest.mark.parametrize("tables", ["sf", "odd"])
+def test_tokenize_and_geo_match_reference_sql(spark, request, tables):
+    from logpulse.jobs import access
+
+    d = request.getfixturevalue(tables)
+    got = {r.seq: r.tokens for r in J.tokenize(spark, d).collect()}
+    assert got == {seq: list(tokens) for seq, tokens in duck(d, J.LINE_TOKENS_SQL)}
+    cities = Counter(tuple(r) for r in access.geo_enrich(spark, d).collect())
+    assert cities == Counter(duck(d, access.IP_CITIES_SQL))
