@@ -85,25 +85,30 @@ def _t(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False
 
 
 def select_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer keys and names only."""
     return T.select_columns(_t(spark, tables_dir, "customer"), "c_custkey", "c_name")
 
 
 def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's balance and the balance plus ten."""
     return T.derive_column(
         _t(spark, tables_dir, "customer"), "acctbal_plus_10", F.col("c_acctbal") + 10.0, "c_custkey", "c_acctbal"
     )
 
 
 def rename_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nations with their name exposed as ``nation_name``."""
     nation = _t(spark, tables_dir, "nation").select("n_nationkey", "n_name")
     return T.rename_column(nation, "n_name", "nation_name")
 
 
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders bound by name to the order record type, keeping the customer key."""
     return T.typed_projection(_t(spark, tables_dir, "orders"), ORDER_RECORD, "o_custkey")
 
 
 def filter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with a balance above 5000 outside nation 7."""
     cond = (F.col("c_acctbal") > 5000) & (F.col("c_nationkey") != 7)
     return T.filter_rows(_t(spark, tables_dir, "customer"), cond).select("c_custkey", "c_nationkey", "c_acctbal")
 
@@ -115,51 +120,62 @@ def visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-in lines whose name is a missing-value marker ('' or 'NULL')."""
     return T.filter_missing(visits(spark, tables_dir), "name")
 
 
 def filter_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address ranges whose city starts with a capital K."""
     return T.filter_prefix(_t(spark, tables_dir, "ip_ranges"), "city", "K").select("start_ip", "end_ip", "city")
 
 
 def count_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per nation key, NULL included as a group."""
     return T.count_by(_t(spark, tables_dir, "customer"), "c_nationkey")
 
 
 def sort_by(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by balance (largest first, NULLs last) then key, with their global position."""
     customers = _t(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_acctbal")
     ranked = T.with_position(customers, [F.col("c_acctbal").desc_nulls_last(), F.col("c_custkey").asc()])
     return ranked.select("pos", "c_custkey", "c_name", "c_acctbal")
 
 
 def first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers with the smallest keys."""
     customers = _t(spark, tables_dir, "customer").select("c_custkey", "c_name", "c_acctbal")
     return T.first_rows(customers, 20, [F.col("c_custkey").asc()])
 
 
 def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names, types and nullability of the click-message table."""
     return T.describe_schema(spark, _t(spark, tables_dir, "click_messages"))
 
 
 def sql_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges and addresses per city, by SQL over a temporary view."""
     return T.sql_query(spark, CITY_RANGES_SQL, keep_views=False, ip_ranges=_t(spark, tables_dir, "ip_ranges"))
 
 
 def self_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers joined to themselves on the key, both names kept."""
     return T.self_join(_t(spark, tables_dir, "customer"), "c_custkey", "c_name", "left_name", "right_name")
 
 
 def exclude_listed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sign-in lines whose name is not on the blacklist."""
     lines = _t(spark, tables_dir, "visit_lines").select("seq", "value", W.second_field("value", ",").alias("name"))
     kept = W.exclude_listed(lines, _t(spark, tables_dir, "blacklist"), "name")
     return kept.select("seq", "value")
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each space-separated token of the text lines."""
     return W.word_count(_t(spark, tables_dir, "socket_lines", spread_out=True), "value", " ")
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each text line split at single spaces by the JVM empty-token rules."""
     lines = _t(spark, tables_dir, "socket_lines")
     return lines.select("seq", tokenize_expr(F.col("value"), " ").alias("tokens"))
 
