@@ -194,3 +194,34 @@ def test_url_rules_match_brute_force(spark, texts):
         assert g.h == ref_referer_host(r)
         assert (g.c.cms_type, g.c.cms_id, g.c.malformed) == ref_content_ref(u)
         assert g.k == course_of(p)
+
+
+from tests.reference import access_time, click_time_ok
+
+MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec", "Mrz", "mar"]
+
+
+@st.composite
+def log_times(draw):
+    day = draw(st.integers(0, 32))
+    day_text = str(day) if draw(st.booleans()) else f"{day:02d}"
+    sign = draw(st.sampled_from(["+", "-"]))
+    return (f"[{day_text}/{draw(st.sampled_from(MONTH_NAMES))}/{draw(st.integers(1999, 2025))}:"
+            f"{draw(st.integers(0, 24)):02d}:{draw(st.integers(0, 60)):02d}:{draw(st.integers(0, 60)):02d} "
+            f"{sign}{draw(st.integers(0, 14)):02d}{draw(st.sampled_from(['00', '30', '45']))}]")
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(log_times(), min_size=1, max_size=120))
+def test_log_times_match_brute_force(spark, raws):
+    got = [r[0] for r in spark.createDataFrame([(r,) for r in raws], "v string").select(normalize_log_time("v")).collect()]
+    assert got == [access_time(r) for r in raws]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(1999, 2025), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+                          st.integers(0, 61)), min_size=1, max_size=120))
+def test_click_times_match_brute_force(spark, parts):
+    raws = [f"{y}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{mi:02d}" for y, mo, d, h, mi in parts]
+    got = [r[0] for r in spark.createDataFrame([(r,) for r in raws], "v string").select(compact_time("v")).collect()]
+    assert got == [r.replace("-", "").replace(":", "").replace(" ", "") if click_time_ok(r) else None for r in raws]
