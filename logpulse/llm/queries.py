@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logpulse.llm import counts, mix, naming, pack, wavelet
+from logpulse.llm import counts, mix, naming, nearest, pack, quality, similar, toxicity, wavelet
 from logpulse.llm.frames import read
 from logpulse.llm.tokens import tokenizer_file
 from logpulse.session import fresh_dir
@@ -37,3 +38,23 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-shards")
     wavelet.write_shards(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), path)
     return wavelet.read_documents(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return nearest.top_products(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return similar.similar_groups(read(spark, tables_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from trusted ones and the rest."""
+    return quality.score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
