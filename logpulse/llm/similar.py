@@ -35,6 +35,10 @@ COUNTERS = 1 << 22
 SLICE = 1 << 16
 #: Sketches that are added up in one group.
 FAN_IN = 512
+#: Parts of the token space whose tokens are counted for each set; 255 stands for that many or more.
+PROFILE = 256
+#: Bits of the filter that picks texts to compare, in maps of 32,768 bits.
+FILTER_MAPS = 1024
 #: Sizes up to which listing pairs of tokens is considered.
 MOST_SMALL = 40
 #: Keys that one task groups.
@@ -71,7 +75,7 @@ def _survey(docs: DataFrame) -> DataFrame:
             n = len(sets)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())],
+                 pa.array([set_name(s) if len(s) else None for s in sets], pa.int64()), pa.array(map(_profile, sets), pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary())],
                 names=names,
             )
         count()
@@ -80,14 +84,19 @@ def _survey(docs: DataFrame) -> DataFrame:
         n = len(slices)
         number = range(n) if n > 1 else [COUNTERS // SLICE]
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
+            [pa.nulls(n, doc_type), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
              pa.array(number, pa.int32()), pa.array([TaskContext.get().partitionId()] * n, pa.int64()), pa.array(slices, pa.binary())],
             names=names,
         )
 
-    names = ["doc_id", "text_key", "n_shingles", "node", "slice", "part", "counts"]
+    names = ["doc_id", "text_key", "n_shingles", "node", "profile", "slice", "part", "counts"]
     doc_type = pa.int64()
-    return docs.mapInArrow(survey, "doc_id long, text_key long, n_shingles long, node long, slice int, part long, counts binary")
+    return docs.mapInArrow(survey, "doc_id long, text_key long, n_shingles long, node long, profile binary, slice int, part long, counts binary")
+
+
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many of a set's tokens fall into each part of the token space."""
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes()
 
 
 def _add_slices(table: pa.Table) -> pa.Table:
@@ -214,8 +223,22 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
 _SALT = 0x9FB21C651E98DF25
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose texts' sets are similar, by comparing the sets."""
+def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose texts' sets are similar.
+
+    Profiles bound what two sets can share; only where that is enough are the sets themselves compared.
+    """
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE) for c in ("profile_a", "profile_b")
+            )
+            least = np.minimum(one, other)
+            shared, total = least.sum(1, dtype=np.int64), one.sum(1, dtype=np.int64) + other.sum(1, dtype=np.int64)
+            open_ended = (one == 255).any(1) | (other == 255).any(1)
+            chosen = pa.array(open_ended | (100 * shared >= percent * (total - shared)))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(chosen)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,8 +247,38 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             union = np.array([len(x) + len(y) for x, y in zip(one, other)], np.int64) - common
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
-    a, b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    profile_a, profile_b = profiles.toDF("a", "profile_a"), profiles.toDF("b", "profile_b")
+    text_a, text_b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    near = keep(
+        pairs.select("a", "b").join(profile_a, "a").join(profile_b, "b")
+        .select("a", "b", "profile_a", "profile_b").mapInArrow(possible, "a long, b long")
+    )
+    return keep(near.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, text`` for the documents named in ``wanted`` (``node, doc_id, text_key``).
+
+    A filter of fixed size keeps nearly all other texts out of the join.
+    """
+    place = F.pmod("text_key", F.lit(FILTER_MAPS << 15)) + 1
+    maps = (
+        wanted.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("map"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    )
+    bits = np.zeros((FILTER_MAPS + 1, 4096), np.uint8)
+    for row in maps:
+        bits[row["map"]] = np.frombuffer(row["bits"], np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, bit = np.divmod(batch.column("text_key").to_numpy() % (FILTER_MAPS << 15), 1 << 15)
+            # Spark numbers these maps from 1.
+            yield batch.filter(pa.array(shared.value[number + 1, bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
+
+    picked = docs.select("doc_id", "text_key", "text").mapInArrow(pick, "doc_id long, text_key long, text string")
+    return null_safe_join(picked, wanted, ["doc_id", "text_key"]).dropDuplicates(["node"]).select("node", "text")
 
 
 def _sizes_fit(percent: int) -> Column:
@@ -245,18 +298,19 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     kind = type_of(docs, "doc_id")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     survey = keep(_survey(rows))
-    own = survey.where("slice is null").select("doc_id", "text_key", "n_shingles", "node")
+    own = survey.where("slice is null").select("doc_id", "text_key", "n_shingles", "node", "profile")
     counters, sizes, tokens = _frequencies(survey, survey.rdd.getNumPartitions())
     noise = tokens / COUNTERS
     list_length = 1 + max(0.0, float((counters.astype(np.float64) ** 2).sum()) / max(1, tokens) - noise - 1)
     met = keep(_meetings(rows, counters, choose_boundary(sizes, list_length, percent), tokens, percent))
 
-    # One text for each set that meets another.
-    holders = own.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("d"))
-    wanted = holders.join(met.select("node").distinct(), "node").select("node", "d.*")
-    texts = keep(
-        null_safe_join(rows, wanted, ["doc_id", "text_key"]).groupBy("node").agg(F.first("text").alias("text"))
+    # One document for each set that meets another.
+    holders = keep(
+        own.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "profile")).alias("d"))
+        .select("node", "d.*")
     )
+    profiles = holders.select("node", "profile")
+    texts = keep(_texts(rows, holders.drop("profile")))
 
     # First round: every set with the one it shares most keys with among the keys' smallest members.
     least = met.groupBy("key").agg(F.min(F.struct("node", "size")).alias("least"))
@@ -267,7 +321,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("node").agg(F.max(F.struct("keys", "other")).alias("best"))
         .select(F.col("node").alias("a"), F.col("best.other").alias("b"))
     )
-    links = keep(_similar(stars, texts, percent))
+    links = _similar(stars, profiles, texts, percent)
     roots = components(links)
 
     # Second round: all other pairs under a key that the first round has left apart.
@@ -279,7 +333,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent))
         .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
     )
-    more = keep(_similar(rest, texts, percent))
+    more = _similar(rest, profiles, texts, percent)
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 
