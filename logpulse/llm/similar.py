@@ -223,10 +223,11 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
 _SALT = 0x9FB21C651E98DF25
 
 
-def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose texts' sets are similar.
 
-    Profiles bound what two sets can share; only where that is enough are the sets themselves compared.
+    Profiles bound what two sets can share; only where that is enough are texts
+    fetched and the sets themselves compared.
     """
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,12 +248,15 @@ def _similar(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, percent: i
             union = np.array([len(x) + len(y) for x, y in zip(one, other)], np.int64) - common
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(100 * common >= percent * union))
 
+    profiles = holders.select("node", "profile")
     profile_a, profile_b = profiles.toDF("a", "profile_a"), profiles.toDF("b", "profile_b")
-    text_a, text_b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     near = keep(
         pairs.select("a", "b").join(profile_a, "a").join(profile_b, "b")
         .select("a", "b", "profile_a", "profile_b").mapInArrow(possible, "a long, b long")
     )
+    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = keep(_texts(docs, holders.join(nodes, "node").drop("profile")))
+    text_a, text_b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     return keep(near.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
@@ -309,8 +313,6 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         own.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "profile")).alias("d"))
         .select("node", "d.*")
     )
-    profiles = holders.select("node", "profile")
-    texts = keep(_texts(rows, holders.drop("profile")))
 
     # First round: every set with the one it shares most keys with among the keys' smallest members.
     least = met.groupBy("key").agg(F.min(F.struct("node", "size")).alias("least"))
@@ -321,7 +323,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("node").agg(F.max(F.struct("keys", "other")).alias("best"))
         .select(F.col("node").alias("a"), F.col("best.other").alias("b"))
     )
-    links = _similar(stars, profiles, texts, percent)
+    links = _similar(stars, holders, rows, percent)
     roots = components(links)
 
     # Second round: all other pairs under a key that the first round has left apart.
@@ -333,7 +335,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent))
         .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
     )
-    more = _similar(rest, profiles, texts, percent)
+    more = _similar(rest, holders, rows, percent)
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 
