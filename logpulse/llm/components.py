@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.frames import keep
+from logpulse.llm.frames import keep_small
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,22 +16,22 @@ def components(links: DataFrame) -> DataFrame:
     longest path. Everything stays distributed.
     """
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    edges = keep(both.where("a <> b").distinct())
+    edges = keep_small(both.where("a <> b").distinct())
     labels = edges.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node"))
     while True:
         smallest = edges.groupBy("a").agg(F.min("b").alias("b"))
-        parents = keep(smallest.select("a", F.least("a", "b").alias("up")))
+        parents = keep_small(smallest.select("a", F.least("a", "b").alias("up")))
         while True:
             above = parents.select(F.col("a").alias("up"), F.col("up").alias("next"))
-            jumped = keep(parents.join(above, "up").select("a", F.col("next").alias("up"), (F.col("next") != F.col("up")).alias("moved")))
+            jumped = keep_small(parents.join(above, "up").select("a", F.col("next").alias("up"), (F.col("next") != F.col("up")).alias("moved")))
             parents = jumped.select("a", "up")
             if not jumped.where("moved").limit(1).count():
                 break
-        labels = keep(
+        labels = keep_small(
             labels.join(parents.withColumnRenamed("a", "root"), "root", "left").select("node", F.coalesce("up", "root").alias("root"))
         )
         a, b = parents.toDF("a", "new_a"), parents.toDF("b", "new_b")
-        edges = keep(
+        edges = keep_small(
             edges.join(a, "a").join(b, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).where("a <> b").distinct()
         )
         if not edges.limit(1).count():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.session import shared_dir
+from logpulse.session import fresh_dir, shared_dir
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -17,6 +17,17 @@ def keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_small(df: DataFrame) -> DataFrame:
+    """As :func:`keep`, but through Parquet, for tables that a loop derives from one another.
+
+    What the optimizer knows of a checkpoint's columns adds up from round to round
+    until planning takes longer than the work; a file read back starts afresh.
+    """
+    path = fresh_dir(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join on equal columns where null equals null; the columns come from ``left`` once."""
     renamed = right.select([F.col(c).alias(f"_right_{c}") if c in on else F.col(c) for c in right.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import counts, mix, naming, nearest, pack, quality, similar, toxicity, wavelet
+from logpulse.llm import counts, mix, naming, nearest, pack, pages, quality, similar, toxicity, wavelet
 from logpulse.llm.frames import read
 from logpulse.llm.tokens import tokenizer_file
 from logpulse.session import fresh_dir
@@ -58,3 +58,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from trusted ones and the rest."""
     return quality.score_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_main_text(read(spark, tables_dir, "pages"))

@@ -10,9 +10,9 @@ For large sets there would be too many pairs, so single tokens and their lists o
 sets are used. The size where one way gets cheaper than the other follows from the
 data.
 
-Of the sets that meet under a key, each is first compared with a single one. Most
+Of the sets that meet under a key, each is first compared with a few leaders. Most
 groups of copies are connected after that, and only pairs that are still apart are
-compared in a second round. No pair that could be similar is left out.
+compared one by one. No pair that could connect two groups is left out.
 """
 
 from __future__ import annotations
@@ -41,6 +41,9 @@ PROFILE = 256
 FILTER_MAPS = 1024
 #: Sizes up to which listing pairs of tokens is considered.
 MOST_SMALL = 40
+#: Sets that others are first compared with under each key, and how often new ones are drawn.
+LEADERS = 4
+MOST_TURNS = 4
 #: Keys that one task groups.
 KEYS_PER_BUCKET = 1_000_000
 
@@ -289,6 +292,30 @@ def _sizes_fit(percent: int) -> Column:
     return F.greatest("size", "other_size") * percent <= F.least("size", "other_size") * 100
 
 
+def _still_apart(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """The keys under which sets of different components meet, with each set's ``root``."""
+    rooted = met.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    return keep(rooted.join(mixed, "key"))
+
+
+def _with_leaders(apart: DataFrame, turn: int, percent: int) -> DataFrame:
+    """``a, b``: every set with those leaders of its keys that it shares most keys with.
+
+    Any set may lead a key; each turn draws other ones.
+    """
+    drawn = [F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "node"), "node", "size", "root")) for i in range(LEADERS)]
+    leaders = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.struct(d["node"].alias("other"), d["size"].alias("other_size"), d["root"].alias("other_root")) for d in drawn])).alias("leaders"))
+    leaders = leaders.select("key", F.inline("leaders"))
+    return (
+        apart.join(leaders, "key").where((F.col("root") != F.col("other_root")) & _sizes_fit(percent))
+        .groupBy("node", "other").agg(F.count("*").alias("keys"))
+        .groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("keys", "other")), asc=False), 1, LEADERS).alias("best"))
+        .select("node", F.explode("best.other").alias("other"))
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    )
+
+
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Groups of similar documents: ``doc_id, n_shingles, component_id``, one row per row of ``docs``.
 
@@ -314,30 +341,29 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("node", "d.*")
     )
 
-    # First round: every set with the one it shares most keys with among the keys' smallest members.
-    least = met.groupBy("key").agg(F.min(F.struct("node", "size")).alias("least"))
-    stars = (
-        met.join(least, "key").select("node", "size", F.col("least.node").alias("other"), F.col("least.size").alias("other_size"))
-        .where((F.col("node") != F.col("other")) & _sizes_fit(percent))
-        .groupBy("node", "other").agg(F.count("*").alias("keys"))
-        .groupBy("node").agg(F.max(F.struct("keys", "other")).alias("best"))
-        .select(F.col("node").alias("a"), F.col("best.other").alias("b"))
-    )
-    links = _similar(stars, holders, rows, percent)
-    roots = components(links)
-
-    # Second round: all other pairs under a key that the first round has left apart.
-    apart = met.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
-    mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    apart = keep(apart.join(mixed, "key"))
+    # Every set is compared with a few leaders, until hardly any pair is found that way.
+    apart = met.withColumn("root", F.col("node"))
+    links = roots = None
+    few = holders.count() // 200
+    turn, found = 0, few + 1
+    while found > few and turn < MOST_TURNS:
+        more = _similar(_with_leaders(apart, turn, percent), holders, rows, percent)
+        found = more.count()
+        turn += 1
+        if found:
+            links = more if links is None else links.unionByName(more)
+            roots = keep(components(links))
+            apart = _still_apart(met, roots)
+
+    # Then all pairs under a key that are still apart, so that none is missed.
     others = apart.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
     rest = (
         apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent))
         .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
     )
     more = _similar(rest, holders, rows, percent)
-    if more.limit(1).count():
-        roots = components(links.unionByName(more))
+    if links is None or more.limit(1).count():
+        roots = components(more if links is None else links.unionByName(more))
 
     grouped = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +171,19 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(_passages(scores).max() + self.bias, -500, 500))))
 
 
+def _trained(docs: DataFrame, labels: DataFrame, most_learned: int) -> Broadcast:
+    """What scoring needs of a model learned from labelled texts, or None without texts of both kinds."""
+    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+    clean, toxic = (
+        [t or "" for t in texts_of(docs, sample_ids(known.where(F.col("toxic") == label), most_learned * (2 - label))).select("text").toArrow()["text"].to_pylist()]
+        for label in (0, 1)
+    )
+    if not clean or not toxic:
+        return docs.sparkSession.sparkContext.broadcast(None)
+    model = train(clean + toxic, [0] * len(clean) + [1] * len(toxic))
+    return docs.sparkSession.sparkContext.broadcast((model.leanings().astype(np.float32), float(model.bias[1] - model.bias[0])))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_LEARNED, threshold: float = THRESHOLD) -> DataFrame:
     """Toxicity of every whole text: ``doc_id, held_out, score, predicted``.
 
@@ -179,24 +193,37 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_
     without labels of both kinds every score is 0. One row per row of ``docs``,
     whose other columns are ignored.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
-    learned = [
-        texts_of(docs, sample_ids(known.where(F.col("toxic") == label), most_learned * (2 - label))).select("text").toArrow()["text"].to_pylist()
-        for label in (0, 1)
-    ]
-    clean, toxic = ([t or "" for t in texts] for texts in learned)
-    model = None
-    if clean and toxic:
-        fitted = train(clean + toxic, [0] * len(clean) + [1] * len(toxic))
-        model = (fitted.leanings().astype(np.float32), float(fitted.bias[1] - fitted.bias[0]))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _trained(docs, labels, most_learned)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(*shared.value) if shared.value else None
         for batch in batches:
-            scores = [scorer.score(t or "") if scorer else 0.0 for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(shared, batch), pa.float64())], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {type_of(docs, 'doc_id')}, score double").select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_LEARNED, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the texts that score ``threshold`` or more; all columns and repeated rows kept."""
+    scorer = _trained(docs, labels, most_learned)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([s < threshold for s in _scores(scorer, batch)], pa.bool_()))
+
+    return docs.mapInArrow(pick, docs.schema)
+
+
+_scorers: dict[int, Scorer] = {}
+
+
+def _scores(shared: Broadcast, batch: pa.RecordBatch) -> list[float]:
+    """Scores of a batch; a worker process keeps one scorer, with the words it has met."""
+    leanings = shared.value
+    key = id(leanings)
+    if leanings and key not in _scorers:
+        _scorers.clear()
+        _scorers[key] = Scorer(*leanings)
+    scorer = _scorers.get(key)
+    return [scorer.score(t or "") if scorer else 0.0 for t in batch.column("text").to_pylist()]
