@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A literal list is sent from the driver inside the plan; keep it small.
-MAX_LITERAL_ROWS = 100_000
-
 
 def from_values(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """Distribute a small literal list (one row per entry, repeats kept), e.g. as a join dimension."""
-    if len(rows) > MAX_LITERAL_ROWS:
-        raise ValueError(f"{len(rows)} literal rows; write them to a table instead")
+    """Distribute a literal list (one row per entry, repeats kept), e.g. as a join dimension.
+
+    The rows are sent from the driver, so a long list is better read from a table.
+    """
     return spark.createDataFrame(list(rows), schema)

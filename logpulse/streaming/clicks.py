@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.text import decode_payload
 from logpulse.plans import clicks as K
-from logpulse.streaming.counters import DEFAULT_DEDUP_DELAY, distinct_stream_messages
+from logpulse.streaming.counters import distinct_stream_messages
 from logpulse.streaming.words import _trigger, complete_table, per_batch
 
 
-def message_values(stream: DataFrame, dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def message_values(stream: DataFrame) -> DataFrame:
     """Each distinct message with its value decoded as UTF-8 (untrimmed); keys are not returned."""
-    return distinct_stream_messages(stream, dedup_delay).select(
+    return distinct_stream_messages(stream).select(
         *K.MESSAGE_KEY, decode_payload(F.col("msg_value")).alias("value")
     )
 
@@ -28,14 +28,13 @@ def append_to_files(stream: DataFrame, target: str, checkpoint: str, trigger: di
     return _trigger(writer.outputMode("append"), trigger).start()
 
 
-def batch_record_count(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+def batch_record_count(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """``records``: distinct messages in each micro-batch, stored per batch id; empty batches store nothing."""
 
     def compute(batch: DataFrame, _batch_id: int) -> DataFrame:
         return batch.agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 0)
 
-    return per_batch(distinct_stream_messages(stream, dedup_delay), compute, target, checkpoint, trigger)
+    return per_batch(distinct_stream_messages(stream), compute, target, checkpoint, trigger)
 
 
 def windowed_course_clicks(
@@ -45,7 +44,6 @@ def windowed_course_clicks(
     size: str = "1 hour",
     slide: str = "30 minutes",
     trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Clicks per course in sliding windows of log time (a zone-less wall clock), late clicks included.
 
@@ -53,7 +51,7 @@ def windowed_course_clicks(
     ``[window_start, window_end)``. Without a watermark on log time no click is
     dropped and the whole table is re-emitted on each trigger.
     """
-    clicks = K.clean_click_log(distinct_stream_messages(stream, dedup_delay), dedupe=False)
+    clicks = K.clean_click_log(distinct_stream_messages(stream), dedupe=False)
     at = F.to_timestamp_ntz(F.col("time"), F.lit("yyyyMMddHHmmss"))
     counts = (
         clicks.select(at.alias("at"), "course_id")

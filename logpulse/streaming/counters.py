@@ -22,8 +22,6 @@ from logpulse.plans import clicks as K
 from logpulse.streaming.words import _trigger
 
 SUCCESS_MARKER = "_SUCCESS"
-# Redelivered copies of a message arrive within this much ingest time of it.
-DEFAULT_DEDUP_DELAY = "1 hour"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,13 +45,14 @@ def finished_batches(spark: SparkSession, target: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def distinct_stream_messages(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def distinct_stream_messages(stream: DataFrame) -> DataFrame:
     """Drop redelivered messages (same topic, partition and offset) across micro-batches.
 
-    State is kept per message key only until the ingest-time watermark passes
-    it by ``delay``, so it stays bounded on an endless stream.
+    A message counts once however late it or its copy arrives, so its key stays
+    in the stream's state for good. Use it for landed files; a Kafka source
+    delivers each offset once by its checkpoint and needs no such state.
     """
-    return stream.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(K.MESSAGE_KEY)
+    return stream.dropDuplicates(K.MESSAGE_KEY)
 
 
 def course_deltas(clicks: DataFrame) -> DataFrame:
@@ -82,14 +81,15 @@ def accumulate(
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
+    redelivered: bool = True,
 ) -> StreamingQuery:
     """Store ``deltas(clicks of the batch)`` as each batch's delta under ``target``.
 
-    Messages are deduplicated across batches, parsed with the batch parser,
+    Messages are deduplicated across batches (unless ``redelivered`` is false
+    because the source delivers each once), parsed with the batch parser,
     and rejects are written next to the deltas, under ``_rejects``.
     """
-    messages = distinct_stream_messages(stream, dedup_delay)
+    messages = distinct_stream_messages(stream) if redelivered else stream
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = K.parse_click_messages(batch).persist()
@@ -106,15 +106,15 @@ def accumulate(
 
 
 def accumulate_course_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                             dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                             redelivered: bool = True) -> StreamingQuery:
     """Durable per-batch deltas of clicks per log day and course."""
-    return accumulate(stream, course_deltas, target, checkpoint, trigger, dedup_delay)
+    return accumulate(stream, course_deltas, target, checkpoint, trigger, redelivered)
 
 
 def accumulate_store_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                            dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                            redelivered: bool = True) -> StreamingQuery:
     """Durable per-batch deltas of both counter stores."""
-    return accumulate(stream, store_deltas, target, checkpoint, trigger, dedup_delay)
+    return accumulate(stream, store_deltas, target, checkpoint, trigger, redelivered)
 
 
 def read_deltas(spark: SparkSession, target: str, schema: str, after: int = -1) -> DataFrame:
@@ -206,4 +206,4 @@ def click_counter_job(
     from logpulse.streaming.sources import stream_kafka
 
     stream = stream_kafka(spark, brokers, topics)
-    return accumulate_store_counts(stream, target, checkpoint, {"processingTime": interval})
+    return accumulate_store_counts(stream, target, checkpoint, {"processingTime": interval}, redelivered=False)

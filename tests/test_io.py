@@ -154,3 +154,19 @@ def test_read_json_records_without_any_key(spark, scratch):
         f.write('{"topic": "t", "partition": 0, "offset": 5, "value": "a\\tb\\r\\n"}\n{"topic": "t", "partition": 1, "offset": 6}\n')
     got = [tuple(r) for r in read_json_from(spark, f"{scratch}/m.json").collect()]
     assert got == [(None, 5, 0, "t", "a\tb\r\n"), (None, 6, 1, "t", None)]
+
+
+def test_failed_replacement_keeps_the_old_day(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+    from logpulse.sinks.files import replace_day
+
+    table = f"{scratch}/days"
+    days = spark.createDataFrame([("20240301", 1), ("20240302", 2)], "day string, n int")
+    days.write.partitionBy("day").parquet(table)
+    broken = days.withColumn("n", F.when(F.col("n") == 1, F.raise_error(F.lit("no value"))).otherwise(F.col("n")).cast("int"))
+    with pytest.raises(Exception, match="no value"):
+        replace_day(broken, table, "20240301")
+    replace_day(days.withColumn("n", F.lit(7)), table, "20240302")
+    read = spark.read.schema("n int, day string").parquet(table)
+    assert {tuple(r) for r in read.collect()} == {(1, "20240301"), (7, "20240302")}

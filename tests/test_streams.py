@@ -73,7 +73,7 @@ def _messages(spark, rows, folder):
     """Land made-up click messages (offset, value, minute) as one Parquet file."""
 
     def msg(offset, value, minute):
-        ts = dt.datetime(2024, 3, 1, 0, minute, tzinfo=dt.timezone.utc)
+        ts = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
         return ("course_clicks", 0, offset, ts, None, None if value is None else bytearray(value.encode()))
     spark.createDataFrame([msg(*r) for r in rows], CLICK_MESSAGES).coalesce(1).write.mode("append").parquet(folder)
 
@@ -183,3 +183,14 @@ def test_socket_and_kafka_sources_are_defined_lazily(spark):
         assert "kafka" in str(err).lower()
     else:
         assert msgs.columns == ["topic", "kafka_partition", "msg_offset", "msg_ts", "msg_key", "msg_value"]
+
+
+def test_messages_that_arrive_days_late_still_count_once(spark, scratch):
+    """Made-up clicks: the second file is days older than the first and repeats one of its messages."""
+    land = f"{scratch}/late"
+    _messages(spark, [(1, click("2024-03-09", 112), 20_000), (2, click("2024-03-09", 112), 20_001)], land)
+    start = lambda: SK.accumulate_course_counts(SS.click_message_files(spark, land, 1), f"{scratch}/ld", f"{scratch}/lck")
+    run(start())
+    _messages(spark, [(3, click("2024-03-02", 112), 1), (1, click("2024-03-09", 112), 20_000)], land)
+    run(start())
+    assert {(r.day, r.click_count) for r in SK.course_totals(spark, f"{scratch}/ld").collect()} == {("20240309", 2), ("20240302", 1)}
