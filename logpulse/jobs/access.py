@@ -107,6 +107,11 @@ def city_traffic_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.city_traffic(facts)
 
 
+def hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes served per day, hour and content type, for capacity planning."""
+    return A.hourly_traffic(_plain(spark, tables_dir, ["cms_type", "traffic", "time", "day"]))
+
+
 def top_videos_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most viewed videos per day."""
     return A.top_videos_per_day(_plain(spark, tables_dir, VIEW_COLUMNS), TOP_N)

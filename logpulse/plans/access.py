@@ -234,6 +234,12 @@ def daily_city_views(facts: DataFrame, day: str | None = None, cms_type: str = "
     return _views(_for_day(facts, day), ["day", "city", "cms_id"], cms_type).select("day", "city", "cms_id", "times")
 
 
+def hourly_traffic(facts: DataFrame) -> DataFrame:
+    """Bytes served per day, hour of the day and content type, every type included."""
+    hour = F.substring("time", 12, 2).cast("int")
+    return facts.groupBy("day", hour.alias("hour"), "cms_type").agg(F.sum("traffic").cast("bigint").alias("traffics"))
+
+
 def city_traffic(facts: DataFrame, day: str | None = None, cms_type: str = "video") -> DataFrame:
     """Bytes served per day and city for ``cms_type`` facts (``traffics``); 'unknown' is a city."""
     return _traffic(_for_day(facts, day), ["day", "city"], cms_type).select("day", "city", "traffics")

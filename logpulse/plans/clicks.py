@@ -130,6 +130,16 @@ def course_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
+def referral_share(clicks: DataFrame) -> DataFrame:
+    """Per log day and course: all clicks, those with a referring host, and their share."""
+    referred = F.count_if(referer_host(F.col("referer")) != "")
+    return (
+        clicks.groupBy(day_of_compact_time(F.col("time")).alias("day"), "course_id")
+        .agg(F.count(F.lit(1)).alias("click_count"), referred.alias("referral_count"))
+        .withColumn("referral_share", F.col("referral_count") / F.col("click_count"))
+    )
+
+
 def referral_clicks(clicks: DataFrame) -> DataFrame:
     """``click_count`` per log day, referring host and course; clicks with no host are dropped."""
     return (
