@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.components import components
-from logpulse.llm.frames import keep, null_safe_join, type_of
+from logpulse.llm.frames import keep_small, null_safe_join, type_of
 from logpulse.llm.shingles import set_name, shingle_sets
 
 #: Counters that estimate how many sets hold a token; they only decide the tokens' order.
@@ -143,7 +143,10 @@ def choose_boundary(sizes: np.ndarray, list_length: float, percent: int) -> int:
 
 
 def _keys(shingles: np.ndarray, levels: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set meets every similar one, and how frequent each is."""
+    """Keys under which a set meets every similar one, and how frequent each is.
+
+    Keys of pairs have the highest bit clear, those of single tokens have it set.
+    """
     n = len(shingles)
     level = levels[(shingles >> np.uint64(42)).astype(np.int64)]
     order = np.argsort((level.astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6)))
@@ -152,11 +155,11 @@ def _keys(shingles: np.ndarray, levels: np.ndarray, boundary: int, percent: int)
     if n <= boundary and n > 1:
         lead = order[: spare + 2]
         i, j = np.triu_indices(len(lead), 1)
-        keys.append((shingles[lead[i]] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ shingles[lead[j]])
+        keys.append(((shingles[lead[i]] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ shingles[lead[j]]) >> np.uint64(1))
         frequent.append(np.minimum(level[lead[i]], level[lead[j]]))
     if n >= _least_overlap(boundary + 1, percent):
         lead = order[: spare + 1]
-        keys.append(shingles[lead])
+        keys.append(shingles[lead] | np.uint64(1 << 63))
         frequent.append(level[lead])
     return (np.concatenate(keys), np.concatenate(frequent)) if keys else (shingles[:0], level[:0])
 
@@ -253,14 +256,14 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int
 
     profiles = holders.select("node", "profile")
     profile_a, profile_b = profiles.toDF("a", "profile_a"), profiles.toDF("b", "profile_b")
-    near = keep(
+    near = keep_small(
         pairs.select("a", "b").join(profile_a, "a").join(profile_b, "b")
         .select("a", "b", "profile_a", "profile_b").mapInArrow(possible, "a long, b long")
     )
     nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = keep(_texts(docs, holders.join(nodes, "node").drop("profile")))
+    texts = keep_small(_texts(docs, holders.join(nodes, "node").drop("profile")))
     text_a, text_b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return keep(near.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    return keep_small(near.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -292,26 +295,51 @@ def _sizes_fit(percent: int) -> Column:
     return F.greatest("size", "other_size") * percent <= F.least("size", "other_size") * 100
 
 
+def _share_enough(boundary: int, percent: int) -> Column:
+    """Whether two sets that share this many keys (``pairs``, ``singles``) can be similar.
+
+    The last of either set's leading tokens comes first in the order of all tokens.
+    Up to it, what the sets share is among their keys; after it, they share at most
+    what is left of that set.
+    """
+    def up(x: Column, by: int) -> Column:
+        return F.ceil(x / by)
+
+    overlap = up((F.col("size") + F.col("other_size")) * percent, 100 + percent)
+    left = up(F.greatest("size", "other_size") * percent, 100)
+    of_pairs = F.greatest(overlap - left + 2, F.lit(2))
+    return F.when(
+        F.greatest("size", "other_size") <= boundary, F.col("pairs") * 2 >= of_pairs * (of_pairs - 1)
+    ).otherwise(F.col("singles") >= F.greatest(overlap - left + 1, F.lit(1)))
+
+
+def _shared_keys(meetings: DataFrame) -> DataFrame:
+    """``node, other, size, other_size`` of sets that meet, with the numbers of ``pairs`` and ``singles`` they meet under."""
+    return meetings.groupBy("node", "other", "size", "other_size").agg(
+        F.count_if(F.col("key") >= 0).alias("pairs"), F.count_if(F.col("key") < 0).alias("singles")
+    )
+
+
 def _still_apart(met: DataFrame, roots: DataFrame) -> DataFrame:
     """The keys under which sets of different components meet, with each set's ``root``."""
     rooted = met.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    return keep(rooted.join(mixed, "key"))
+    return keep_small(rooted.join(mixed, "key"))
 
 
-def _with_leaders(apart: DataFrame, turn: int, percent: int) -> DataFrame:
-    """``a, b``: every set with those leaders of its keys that it shares most keys with.
+def _with_leaders(apart: DataFrame, turn: int, boundary: int, percent: int) -> DataFrame:
+    """``a, b``: every set with the leader that it shares most keys with.
 
-    Any set may lead a key; each turn draws other ones.
+    Any set may lead a key; each turn draws other ones. A leader need not lead all
+    keys that it shares with a set, so similar ones can be passed over here.
     """
     drawn = [F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "node"), "node", "size", "root")) for i in range(LEADERS)]
     leaders = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.struct(d["node"].alias("other"), d["size"].alias("other_size"), d["root"].alias("other_root")) for d in drawn])).alias("leaders"))
     leaders = leaders.select("key", F.inline("leaders"))
+    met = apart.join(leaders, "key").where((F.col("root") != F.col("other_root")) & _sizes_fit(percent))
     return (
-        apart.join(leaders, "key").where((F.col("root") != F.col("other_root")) & _sizes_fit(percent))
-        .groupBy("node", "other").agg(F.count("*").alias("keys"))
-        .groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("keys", "other")), asc=False), 1, LEADERS).alias("best"))
-        .select("node", F.explode("best.other").alias("other"))
+        _shared_keys(met).where(_share_enough(boundary, percent))
+        .groupBy("node").agg(F.max_by("other", F.struct(F.col("pairs") + F.col("singles"), "other")).alias("other"))
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     )
 
@@ -328,15 +356,16 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     kind = type_of(docs, "doc_id")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    survey = keep(_survey(rows))
+    survey = keep_small(_survey(rows))
     own = survey.where("slice is null").select("doc_id", "text_key", "n_shingles", "node", "profile")
     counters, sizes, tokens = _frequencies(survey, survey.rdd.getNumPartitions())
     noise = tokens / COUNTERS
     list_length = 1 + max(0.0, float((counters.astype(np.float64) ** 2).sum()) / max(1, tokens) - noise - 1)
-    met = keep(_meetings(rows, counters, choose_boundary(sizes, list_length, percent), tokens, percent))
+    boundary = choose_boundary(sizes, list_length, percent)
+    met = keep_small(_meetings(rows, counters, boundary, tokens, percent))
 
     # One document for each set that meets another.
-    holders = keep(
+    holders = keep_small(
         own.join(met.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key", "profile")).alias("d"))
         .select("node", "d.*")
     )
@@ -347,19 +376,19 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     few = holders.count() // 200
     turn, found = 0, few + 1
     while found > few and turn < MOST_TURNS:
-        more = _similar(_with_leaders(apart, turn, percent), holders, rows, percent)
+        more = _similar(_with_leaders(apart, turn, boundary, percent), holders, rows, percent)
         found = more.count()
         turn += 1
         if found:
             links = more if links is None else links.unionByName(more)
-            roots = keep(components(links))
+            roots = keep_small(components(links))
             apart = _still_apart(met, roots)
 
     # Then all pairs under a key that are still apart, so that none is missed.
     others = apart.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
     rest = (
-        apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent))
-        .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
+        _shared_keys(apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent)))
+        .where(_share_enough(boundary, percent)).select(F.col("node").alias("a"), F.col("other").alias("b"))
     )
     more = _similar(rest, holders, rows, percent)
     if links is None or more.limit(1).count():
