@@ -10,9 +10,10 @@ For large sets there would be too many pairs, so single tokens and their lists o
 sets are used. The size where one way gets cheaper than the other follows from the
 data.
 
-Of the sets that meet under a key, each is first compared with a few leaders. Most
-groups of copies are connected after that, and only pairs that are still apart are
-compared one by one. No pair that could connect two groups is left out.
+Where very many sets meet under one key, each is first compared with a few leaders.
+Most groups of copies are connected after that, and only pairs that are still apart
+are compared one by one, if enough of both sets follows where they first meet. No
+pair that could connect two groups is left out.
 """
 
 from __future__ import annotations
@@ -41,9 +42,10 @@ PROFILE = 256
 FILTER_MAPS = 1024
 #: Sizes up to which listing pairs of tokens is considered.
 MOST_SMALL = 40
-#: Sets that others are first compared with under each key, and how often new ones are drawn.
+#: Sets that others are first compared with under each key.
 LEADERS = 4
-MOST_TURNS = 4
+#: Pairs that must be left for each key of a set to make such a turn, with its many passes, worth it.
+WORTH_A_TURN = 16
 #: Keys that one task groups.
 KEYS_PER_BUCKET = 1_000_000
 
@@ -142,30 +144,34 @@ def choose_boundary(sizes: np.ndarray, list_length: float, percent: int) -> int:
     return 2 + int(np.argmin(costs))
 
 
-def _keys(shingles: np.ndarray, levels: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set meets every similar one, and how frequent each is.
+def _keys(shingles: np.ndarray, levels: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys under which a set meets every similar one, how frequent each is, and its place in the set.
 
-    Keys of pairs have the highest bit clear, those of single tokens have it set.
+    Keys of pairs have the highest bit clear, those of single tokens have it set. The
+    place is the number of tokens before the single one, or before the pair's second
+    one but for its first.
     """
     n = len(shingles)
     level = levels[(shingles >> np.uint64(42)).astype(np.int64)]
     order = np.argsort((level.astype(np.uint64) << np.uint64(58)) | (shingles >> np.uint64(6)))
     spare = n - _least_overlap(n, percent)
-    keys, frequent = [], []
+    keys, frequent, places = [], [], []
     if n <= boundary and n > 1:
         lead = order[: spare + 2]
         i, j = np.triu_indices(len(lead), 1)
         keys.append(((shingles[lead[i]] * np.uint64(0xC2B2AE3D27D4EB4F)) ^ shingles[lead[j]]) >> np.uint64(1))
         frequent.append(np.minimum(level[lead[i]], level[lead[j]]))
+        places.append(j - 1)
     if n >= _least_overlap(boundary + 1, percent):
         lead = order[: spare + 1]
         keys.append(shingles[lead] | np.uint64(1 << 63))
         frequent.append(level[lead])
-    return (np.concatenate(keys), np.concatenate(frequent)) if keys else (shingles[:0], level[:0])
+        places.append(np.arange(len(lead)))
+    return (np.concatenate(keys), np.concatenate(frequent), np.concatenate(places).astype(np.int32)) if keys else (shingles[:0], level[:0], np.zeros(0, np.int32))
 
 
 def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int, percent: int) -> DataFrame:
-    """``key, node, size`` for keys that at least two different sets have."""
+    """``key, node, size, place`` for keys that at least two different sets have."""
     usual = 2 * tokens / COUNTERS + 8
     levels = np.ceil(np.log2(np.maximum(1, counters / usual))).astype(np.uint8)
     buckets = max(8, tokens * (100 - percent) // 100 // KEYS_PER_BUCKET)
@@ -177,7 +183,7 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
         number = 0
 
         def deal() -> pa.RecordBatch:
-            keys, nodes, sizes, frequent = (np.concatenate(x) for x in zip(*held))
+            keys, nodes, sizes, frequent, places = (np.concatenate(x) for x in zip(*held))
             # A frequent key's sets are dealt to several buckets.
             salt = (nodes.view(np.uint64) >> np.uint64(20)) & ((np.uint64(1) << np.minimum(frequent, 20).astype(np.uint64)) - np.uint64(1))
             bucket = ((keys ^ (salt * np.uint64(_SALT))) % np.uint64(buckets)).astype(np.int32)
@@ -186,8 +192,8 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
             spans = list(zip(cuts[:-1], cuts[1:]))
             pack = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in spans], pa.binary())
             return pa.RecordBatch.from_arrays(
-                [pa.array([bucket[order[a]] for a, _ in spans], pa.int32()), pack(keys), pack(nodes), pack(sizes), pack(frequent)],
-                names=["bucket", "keys", "nodes", "sizes", "frequent"],
+                [pa.array([bucket[order[a]] for a, _ in spans], pa.int32()), pack(keys), pack(nodes), pack(sizes), pack(frequent), pack(places)],
+                names=["bucket", "keys", "nodes", "sizes", "frequent", "places"],
             )
 
         for batch in batches:
@@ -196,8 +202,8 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
                 if not len(shingles) or node in seen:
                     continue
                 seen.add(node)
-                keys, frequent = _keys(shingles, shared.value, boundary, percent)
-                held.append((keys, np.full(len(keys), node, np.int64), np.full(len(keys), len(shingles), np.int32), frequent))
+                keys, frequent, places = _keys(shingles, shared.value, boundary, percent)
+                held.append((keys, np.full(len(keys), node, np.int64), np.full(len(keys), len(shingles), np.int32), frequent, places))
                 number += len(keys)
                 if number > 2_000_000:
                     yield deal()
@@ -206,8 +212,8 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
             yield deal()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, nodes, sizes, frequent = (
-            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("frequent", np.uint8))
+        keys, nodes, sizes, frequent, places = (
+            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("frequent", np.uint8), ("places", np.int32))
         )
         order = np.lexsort((nodes, keys))
         keys, nodes = keys[order], nodes[order]
@@ -218,11 +224,11 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
         begins = np.flatnonzero(new_key)
         together = np.repeat(np.diff(np.append(begins, len(keys))), np.diff(np.append(begins, len(keys))))
         chosen = (together > 1) | (frequent[order] > 0)
-        return pa.table({"key": keys[chosen].view(np.int64), "node": nodes[chosen], "size": sizes[order[chosen]]})
+        return pa.table({"key": keys[chosen].view(np.int64), "node": nodes[chosen], "size": sizes[order[chosen]], "place": places[order[chosen]]})
 
     return (
-        docs.select("text").mapInArrow(emit, "bucket int, keys binary, nodes binary, sizes binary, frequent binary")
-        .groupBy("bucket").applyInArrow(meet, "key long, node long, size int")
+        docs.select("text").mapInArrow(emit, "bucket int, keys binary, nodes binary, sizes binary, frequent binary, places binary")
+        .groupBy("bucket").applyInArrow(meet, "key long, node long, size int, place int")
     )
 
 
@@ -295,6 +301,15 @@ def _sizes_fit(percent: int) -> Column:
     return F.greatest("size", "other_size") * percent <= F.least("size", "other_size") * 100
 
 
+def _enough_follows(percent: int) -> Column:
+    """Whether sets that first meet under a key have enough tokens left there to be similar.
+
+    Of similar sets, at least the first key that they share passes.
+    """
+    overlap = F.ceil((F.col("size") + F.col("other_size")) * percent / (100 + percent))
+    return (F.col("size") - F.col("place") >= overlap) & (F.col("other_size") - F.col("other_place") >= overlap)
+
+
 def _share_enough(boundary: int, percent: int) -> Column:
     """Whether two sets that share this many keys (``pairs``, ``singles``) can be similar.
 
@@ -322,11 +337,20 @@ def _shared_keys(meetings: DataFrame) -> DataFrame:
 
 def _still_apart(met: DataFrame, roots: DataFrame) -> DataFrame:
     """The keys under which sets of different components meet, with each set's ``root``."""
-    rooted = met.join(roots, "node", "left").select("key", "node", "size", F.coalesce("root", "node").alias("root"))
+    rooted = met.join(roots, "node", "left").select("key", "node", "size", "place", F.coalesce("root", "node").alias("root"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
     return keep_small(rooted.join(mixed, "key"))
 
 
+def _work_left(apart: DataFrame, percent: int) -> tuple[int, float]:
+    """Rows of ``apart`` that can be a first meeting of sets of one size, and how many pairs of different components they make."""
+    early = F.col("size") - F.col("place") >= F.ceil(F.col("size") * 2 * percent / (100 + percent))
+    members = apart.where(early).groupBy("key", "root").agg(F.count("*").cast("double").alias("n"))
+    keys = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    row = keys.agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs")).first()
+    return int(row["n"] or 0), row["pairs"] or 0.0
+
+
 def _with_leaders(apart: DataFrame, turn: int, boundary: int, percent: int) -> DataFrame:
     """``a, b``: every set with the leader that it shares most keys with.
 
@@ -370,25 +394,22 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("node", "d.*")
     )
 
-    # Every set is compared with a few leaders, until hardly any pair is found that way.
+    # Sets are compared with a few leaders as long as that spares more pairs than it costs.
     apart = met.withColumn("root", F.col("node"))
     links = roots = None
-    few = holders.count() // 200
-    turn, found = 0, few + 1
-    while found > few and turn < MOST_TURNS:
+    turn, before, (rows_left, pairs_left) = 0, float("inf"), _work_left(apart, percent)
+    while pairs_left > WORTH_A_TURN * rows_left and 2 * pairs_left <= before:
         more = _similar(_with_leaders(apart, turn, boundary, percent), holders, rows, percent)
-        found = more.count()
-        turn += 1
-        if found:
-            links = more if links is None else links.unionByName(more)
-            roots = keep_small(components(links))
-            apart = _still_apart(met, roots)
+        links = more if links is None else links.unionByName(more)
+        roots = keep_small(components(links))
+        apart = _still_apart(met, roots)
+        turn, before, (rows_left, pairs_left) = turn + 1, pairs_left, _work_left(apart, percent)
 
     # Then all pairs under a key that are still apart, so that none is missed.
-    others = apart.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("root").alias("other_root"))
+    others = apart.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("place").alias("other_place"), F.col("root").alias("other_root"))
     rest = (
-        _shared_keys(apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent)))
-        .where(_share_enough(boundary, percent)).select(F.col("node").alias("a"), F.col("other").alias("b"))
+        apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent) & _enough_follows(percent))
+        .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
     )
     more = _similar(rest, holders, rows, percent)
     if links is None or more.limit(1).count():

@@ -146,7 +146,9 @@ def _sets(rows):
     return out
 
 
-def test_similar_groups_equal_brute_force(spark, docs, rows, nothing):
+@pytest.mark.parametrize("worth_a_turn", [similar.WORTH_A_TURN, 0])  # with 0, leaders are always tried first
+def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatch, worth_a_turn):
+    monkeypatch.setattr(similar, "WORTH_A_TURN", worth_a_turn)
     rng = random.Random(8)
     made = list(rows)
     for start in range(12):  # groups of edited copies, some just above and some just below the limit
