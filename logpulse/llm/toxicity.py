@@ -9,6 +9,7 @@ counts as its most toxic passage, in training as in scoring.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -172,7 +173,7 @@ class Scorer:
 
 
 def _trained(docs: DataFrame, labels: DataFrame, most_learned: int) -> Broadcast:
-    """What scoring needs of a model learned from labelled texts, or None without texts of both kinds."""
+    """Name, leanings and bias of a model learned from labelled texts, or None without texts of both kinds."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
     clean, toxic = (
         [t or "" for t in texts_of(docs, sample_ids(known.where(F.col("toxic") == label), most_learned * (2 - label))).select("text").toArrow()["text"].to_pylist()]
@@ -181,7 +182,9 @@ def _trained(docs: DataFrame, labels: DataFrame, most_learned: int) -> Broadcast
     if not clean or not toxic:
         return docs.sparkSession.sparkContext.broadcast(None)
     model = train(clean + toxic, [0] * len(clean) + [1] * len(toxic))
-    return docs.sparkSession.sparkContext.broadcast((model.leanings().astype(np.float32), float(model.bias[1] - model.bias[0])))
+    leanings, bias = model.leanings().astype(np.float32), float(model.bias[1] - model.bias[0])
+    name = hashlib.sha256(leanings.tobytes() + np.float64(bias).tobytes()).digest()
+    return docs.sparkSession.sparkContext.broadcast((name, leanings, bias))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_LEARNED, threshold: float = THRESHOLD) -> DataFrame:
@@ -215,15 +218,16 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_LEAR
     return docs.mapInArrow(pick, docs.schema)
 
 
-_scorers: dict[int, Scorer] = {}
+_scorers: dict[bytes, Scorer] = {}
 
 
 def _scores(shared: Broadcast, batch: pa.RecordBatch) -> list[float]:
-    """Scores of a batch; a worker process keeps one scorer, with the words it has met."""
-    leanings = shared.value
-    key = id(leanings)
-    if leanings and key not in _scorers:
+    """Scores of a batch; a worker process keeps the scorer of the last model, with the words it has met."""
+    if shared.value is None:
+        return [0.0] * batch.num_rows
+    name, leanings, bias = shared.value
+    if name not in _scorers:
         _scorers.clear()
-        _scorers[key] = Scorer(*leanings)
-    scorer = _scorers.get(key)
-    return [scorer.score(t or "") if scorer else 0.0 for t in batch.column("text").to_pylist()]
+        _scorers[name] = Scorer(leanings, bias)
+    scorer = _scorers[name]
+    return [scorer.score(t or "") for t in batch.column("text").to_pylist()]

@@ -245,6 +245,17 @@ def test_insults_make_any_text_toxic():
     assert scorer.score(words(rng, 3000) + " zkrumpflers " + words(rng, 3000)) > 0.7 > scorer.score(words(rng, 3000))
 
 
+def test_each_model_scores_its_own_texts(spark):
+    """Made-up texts and invented insults; what one set of labels calls toxic is harmless in the other."""
+    rng = random.Random(10)
+    texts = [words(rng, 20) + (" zkrumpfler " if i % 2 else " vombiquast ") + words(rng, 20) for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for turn in range(3):
+        labels = spark.createDataFrame([(i, (i + turn) % 2) for i in range(300)], "doc_id long, toxic int")
+        got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(table, labels).collect()}
+        assert got == {i: (i + turn) % 2 for i in range(300)}
+
+
 def test_main_text_of_pages(spark):
     html = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>
     <article><h1>Head &amp;  line</h1><p>First <b>bold</b>
