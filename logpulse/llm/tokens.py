@@ -27,6 +27,8 @@ _PLAIN_WORD = re.compile(f"[A-Za-z{_ACCENTED}]+")
 #: Such a word and the marks after it; marks that may begin a contraction or a special string are left out.
 _WORD_AND_MARKS = re.compile(f"([A-Za-z{_ACCENTED}]+)([][.,;:!?$%&*#/()\"-]+)")
 _STRANGE_BLANK = re.compile(r"[^\S \n]")
+#: Newlines that form one piece, which may have a token of its own; the last one before a word stands alone.
+_JOINED_NEWLINES = re.compile(r"\n\n(?:\n|\Z)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -115,7 +117,7 @@ class Encoder:
 
     # Vocabularies whose words carry the blank before them.
     def _by_spaced_word(self, text: str) -> bytes:
-        if "  " in text or " \n" in text or "\n " in text or text[-1:] == " " or _STRANGE_BLANK.search(text):
+        if "  " in text or " \n" in text or "\n " in text or text[-1:] == " " or _JOINED_NEWLINES.search(text) or _STRANGE_BLANK.search(text):
             return self._text(text)
         first, *rest = text.split(" ")
         return self._text(first) + b"".join(map(self._spaced.__getitem__, rest))

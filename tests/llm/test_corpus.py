@@ -50,12 +50,21 @@ def test_word_wise_encoding_equals_whole_encoding(name):
     path = tokens.tokenizer_file(name)
     own, whole = tokens.Encoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
     rng = random.Random(1)
-    parts = ["the", "The,", "ÀÉx", "straße", "İ", "ΑΣ", "it's", "'S", "12a", "½5", "a½", ",.", "?!", "<|endoftext|>", "<|ENDOFTEXT|>", "\n", "\t", "\x1c", " ", "  ", "é", "数据", "", "A.\nB"]
+    parts = ["the", "The,", "ÀÉx", "straße", "İ", "ΑΣ", "it's", "'S", "12a", "½5", "a½", ",.", "?!", "<|endoftext|>", "<|ENDOFTEXT|>", "\n", "\t", "\x1c", " ", "  ", "é", "数据", "", "A.\nB", "\n\n", "\n\n\n"]
     for _ in range(1500):
         text = "".join(rng.choice(parts) + rng.choice(["", " ", " "]) for _ in range(rng.randint(0, 9)))
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("newlines", range(1, 7))
+def test_runs_of_newlines_are_encoded_as_a_whole(name, newlines):
+    path, run = tokens.tokenizer_file(name), "\n" * newlines
+    own, whole = tokens.Encoder(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
+    for text in (f"one two{run}three", f"one two{run}", f"one two{run}three four{run}", f"{run}one two", f"one two.{run}- three", run):
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_mix_keeps_each_source_near_its_target(spark, docs, nothing):
     rng = random.Random(2)
     many = spark.createDataFrame([(i, words(rng, rng.randint(1, 60)), rng.choice(["a", "b", "c", "c", "c", None])) for i in range(900)], "doc_id long, text string, source string")
