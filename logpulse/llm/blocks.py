@@ -8,11 +8,13 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"  # browsers read these as raw text
     r"""|<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^>"'])*+>|[^>]*>)"""
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+#: Ends of other elements whose content is no text of the page.
+_SKIPPED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("template", "select", "svg")}
 _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
@@ -43,6 +45,7 @@ def leaf_blocks(html: str) -> list[Block]:
     pieces: list[str] = []
     linked = 0
     in_link = False
+    unclosed: set[str] = set()
     at = 0
 
     def end_block() -> None:
@@ -54,7 +57,7 @@ def leaf_blocks(html: str) -> list[Block]:
             pieces.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(html):
+    while m := _MARKUP.search(html, at):
         if m.start() > at:
             pieces.append(html[at : m.start()])
             if in_link:
@@ -65,6 +68,12 @@ def leaf_blocks(html: str) -> list[Block]:
             in_link = not m[2]
         elif tag in ("br", "img"):
             pieces.append(" ")
+        elif tag in _SKIPPED:
+            if not m[2] and tag not in unclosed and not (tag == "svg" and m[4].endswith("/>")):
+                if end := _SKIPPED[tag].search(html, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
         elif tag in BLOCK_TAGS:
             end_block()
             in_link = False

@@ -265,6 +265,15 @@ def test_each_model_scores_its_own_texts(spark):
         assert got == {i: (i + turn) % 2 for i in range(300)}
 
 
+@pytest.mark.parametrize("odd, left", [
+    ("<svg-icon></svg-icon>", ""), ("<select-box>x</select-box>", "x"), ("<script-note>x</script-note>", "x"), ("<svg/>", ""), ('<svg class="i" />', ""),
+    ("<svg>", ""), ("<SELECT><option>x", "x"), ("<template>", ""), ("<svg><title>x</title></svg >", ""), ("<select><option>x</select>", ""), ("<script/>x</script>", ""),
+])
+def test_only_skipped_elements_lose_their_text(odd, left):
+    assert [b.text for b in blocks.leaf_blocks(f"<p>a</p>{odd}<p>b</p>")] == list(filter(None, ["a", left, "b"]))
+    assert [b.text for b in blocks.leaf_blocks("a<script>x<p>b")] == ["a"]
+
+
 def test_main_text_of_pages(spark):
     html = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>
     <article><h1>Head &amp;  line</h1><p>First <b>bold</b>
