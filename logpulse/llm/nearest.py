@@ -25,8 +25,8 @@ INDEX_ROWS = 32_768
 PASS_QUERIES = 20_000
 #: Binary digits of a component that the index holds.
 SLICES = 6
-#: Scaled components stay within this, so that scores fit into 64 bits.
-LARGEST = 1 << 26
+#: Squares of a scaled vector's components add up to less than this, so that scores fit into 64 bits and components into 32.
+MOST_SQUARES = 2.0**62
 
 
 def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -136,14 +136,19 @@ def top_products(vectors: DataFrame, queries: Column, k: int = 10, scale: int =
     are null or hold a null or non-finite component take no part, nor do rows
     without an id; shorter vectors count as zero beyond their end. A query id that
     comes several times is answered once, by the smallest of its vectors; other
-    repeated rows each count. No rows or no queries give no result.
+    repeated rows each count. No rows or no queries give no result. Raises
+    ValueError if a vector is so long that scores may not fit into 64 bits.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform("embedding", lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int"))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
+    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    components = F.transform(scaled, lambda x: x.try_cast("int"))  # null only where the squares are too large
     own = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
-    rows = keep(own.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("components"), queries.alias("asks")))
-    number, asked, width = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("components"))).first()
+    rows = keep(own.select(F.col("vec_id").cast("long").alias("vec_id"), components.alias("components"), squares.alias("squares"), queries.alias("asks")))
+    number, asked, width, most = rows.agg(F.count("*"), F.count_if("asks"), F.max(F.size("components")), F.max("squares")).first()
+    if number and most >= MOST_SQUARES:
+        raise ValueError(f"vectors scaled by {scale} are too long for 64-bit scores; use a smaller scale")
     passes = max(1, -(-asked // PASS_QUERIES))
     dealt = rows.select("vec_id", "components").repartition(max(1, -(-number // INDEX_ROWS)))
 

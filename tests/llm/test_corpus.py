@@ -132,6 +132,15 @@ def test_top_products_equal_brute_force(spark):
     assert nearest.top_products(data.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_large_components_keep_their_value(spark):
+    rows = [(0, [1.0, -0.5]), (1, [100_000.0, 0.0]), (2, [200_000.0, 0.0]), (3, [-2_000_000.0, 0.0])]
+    got = nearest.top_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0, k=1).collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 200_000 * 1024 * 1024)]
+    for value in (3_000_000.0, -1e30):
+        with pytest.raises(ValueError, match="too long"):
+            nearest.top_products(spark.createDataFrame([*rows, (4, [value, 0.0])], "vec_id long, embedding array<float>"), F.col("vec_id") == 0)
+
+
 def test_copies_are_found_by_text_alone(docs, rows, nothing):
     for size in (7, 8192):
         got = naming.find_copies(docs, size).toPandas()
