@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import counts, mix, naming, nearest, pack, pages, quality, similar, toxicity, wavelet
+from logpulse.llm import counts, mix, naming, nearest, pack, pages, phrases, quality, similar, toxicity, wavelet
 from logpulse.llm.frames import read
 from logpulse.llm.tokens import tokenizer_file
 from logpulse.session import fresh_dir
@@ -63,3 +63,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(read(spark, tables_dir, "pages"))
+
+
+def strong_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language, of those that occur a hundred times."""
+    return phrases.collocations(read(spark, tables_dir, "documents"))
