@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from logpulse.llm.frames import keep_small
 
 #: Words that a task counts in one go.
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 4_000_000
+#: Bytes of text that are cut into words in one go.
+BLOCK = 1 << 19
+#: A prefix with more than one in so many words of the corpus is common: its stripe is split into parts.
+COMMON, PARTS = 1000, 64
 #: Bits of the filter of frequent phrases: so many for each phrase, up to a fixed number.
 BITS_PER_PHRASE, MOST_BITS = 16, 1 << 28
 #: Bits of one row of Spark's bitmaps.
@@ -55,30 +59,50 @@ def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
 class _Words:
     """The words of many texts in a row, numbered by their dictionary."""
 
-    def __init__(self, texts: list[str | None], langs: list[str]):
-        encoded = [(t or "").encode().lower() for t in texts]  # bytes: A-Z only
-        data = np.frombuffer(b"\n".join(encoded), np.uint8)
+    def __init__(self):
+        self.lang_names: dict[str, int] = {}
+        self._blocks: list[tuple] = []
+        self._waiting: list[bytes] = []
+        self._waiting_langs: list[int] = []
+        self._bytes = 0
+        self.n = 0
+
+    def add(self, text: str | None, lang: str) -> None:
+        self._waiting.append((text or "").encode().lower())  # bytes: A-Z only
+        self._waiting_langs.append(self.lang_names.setdefault(lang, len(self.lang_names)))
+        self._bytes += len(self._waiting[-1]) + 1
+        if self._bytes > BLOCK:
+            self._cut()
+
+    def _cut(self) -> None:
+        """Find the words of the waiting texts; small blocks stay in the processor's cache."""
+        data = np.frombuffer(b"\n".join(self._waiting), np.uint8)
         kinds = _KINDS[data]
         inside = kinds == _WORD
-        edges = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
-        self.n = len(starts)
-        offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_binary(), self.n, [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
-        self.ids = words.indices.to_numpy().astype(np.int64)
+        last = np.flatnonzero(np.diff(np.cumsum(kinds == _BREAK)[starts], append=-1))
+        room = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(starts)) + 1
+        begins = np.cumsum([0] + [len(t) + 1 for t in self._waiting[:-1]])
+        langs = np.repeat(np.array(self._waiting_langs), np.diff(np.searchsorted(starts, begins), append=len(starts)))
+        self._blocks.append((data[inside], ends - starts, room.astype(np.int32), langs.astype(np.int32)))
+        self.n += len(starts)
+        self._waiting, self._waiting_langs, self._bytes = [], [], 0
+
+    def close(self) -> None:
+        """Number the words; none can be added any more."""
+        self._cut()
+        data, lengths, self.room, self.langs = (np.concatenate(x) for x in zip(*self._blocks))  # room: words from each one to the end of its piece
+        self._blocks = []
+        offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), self.n, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        self.ids = words.indices.to_numpy()
         self.dictionary = words.dictionary.cast(pa.binary()).cast(pa.string())
-        breaks = np.cumsum(kinds == _BREAK)[starts]
-        last = np.flatnonzero(np.diff(breaks, append=-1))
-        #: Words from each one to the end of its piece.
-        self.room = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(self.n) + 1
-        begins = np.cumsum([0] + [len(t) + 1 for t in encoded[:-1]])
-        self.lang_names, lang = np.unique(np.array(langs, object), return_inverse=True)
-        self.langs = lang[np.searchsorted(begins, starts, "right") - 1] if self.n else np.zeros(0, np.int64)
 
     def frequent(self, length: int, bits: np.ndarray) -> np.ndarray:
         """Where phrases of ``length`` words begin whose first and last ``length - 1`` words pass the filter."""
         words = _hashes(self.dictionary.to_pylist())[self.ids]
-        hashes = _extend(_hashes(self.lang_names.tolist())[self.langs], words)
+        hashes = _extend(_hashes(list(self.lang_names))[self.langs], words)
         for i in range(1, length - 1):
             hashes = _extend(hashes[:-1], words[i:])
         places = _places(hashes, len(bits) * 8)
@@ -88,7 +112,7 @@ class _Words:
 
     def stripes(self, at: np.ndarray, length: int) -> pa.RecordBatch:
         """The stripes of the phrases that begin at the given places: each different one with its count."""
-        codes, limit = self.langs[at], len(self.lang_names)
+        codes, limit = self.langs[at].astype(np.int64), len(self.lang_names)
         for i in range(length):
             if limit * len(self.dictionary) >= 1 << 62:
                 distinct, codes = np.unique(codes, return_inverse=True)
@@ -98,35 +122,40 @@ class _Words:
         own = at[first]
         words = [self.dictionary.take(pa.array(self.ids[own + i])) for i in range(length)]
         prefix = pc.binary_join_element_wise(*words[:-1], " ") if length > 1 else pa.array([""] * len(own), pa.string())
-        langs = pa.array(self.lang_names[self.langs[own]].tolist(), pa.string())
+        langs = pa.array(list(self.lang_names), pa.string()).take(pa.array(self.langs[own]))
         return pa.RecordBatch.from_arrays([langs, prefix, words[-1], pa.array(counts, pa.int64())], names=["lang", "prefix", "word", "n"])
 
 
-def _stripes(docs: DataFrame, length: int, known: DataFrame | None) -> DataFrame:
-    """Entries of all stripes of phrases of ``length`` words, but for those with a part that ``known`` lacks."""
+def _stripes(docs: DataFrame, length: int, known: DataFrame | None = None, common: DataFrame | None = None) -> DataFrame:
+    """Entries of all stripes of phrases of ``length`` words, but for those with a part that ``known`` lacks.
+
+    ``common`` has the few prefixes (``lang, prefix, common``) that begin a large share of all phrases.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(None if known is None else _filter(known))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts: list[str | None] = []
-        langs: list[str] = []
-        held = 0
+        words = _Words()
 
         def counted() -> pa.RecordBatch:
-            words = _Words(texts, langs)
+            words.close()
             return words.stripes(np.arange(words.n) if shared.value is None else words.frequent(length, shared.value), length)
 
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                texts.append(text)
-                langs.append(lang)
-                held += len(text or "") // 6
-                if held > CHUNK_WORDS:
+                words.add(text, lang)
+                if words.n > CHUNK_WORDS:
                     yield counted()
-                    texts, langs, held = [], [], 0
-        if texts:
-            yield counted()
+                    words = _Words()
+        yield counted()
 
-    return docs.mapInArrow(count, _STRIPES).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
+    # Entries of one stripe stay together, which makes them small to send; those of a very common prefix are dealt out.
+    entries = docs.mapInArrow(count, _STRIPES)
+    part = F.crc32(F.col("word").cast("binary")) % PARTS
+    if known is None:
+        entries = entries.withColumn("part", F.crc32(F.col("word").cast("binary")))
+    else:
+        entries = entries.join(F.broadcast(common), ["lang", "prefix"], "left").withColumn("part", F.when(F.col("common"), part).otherwise(0)).drop("common")
+    return entries.repartition("lang", "prefix", "part").groupBy("lang", "prefix", "part", "word").agg(F.sum("n").alias("n")).drop("part")
 
 
 def _filter(known: DataFrame) -> np.ndarray:
@@ -159,16 +188,18 @@ def frequent_phrases(docs: DataFrame, longest: int = 5, least: int = 100) -> tup
     Returns ``lang, phrase, words, n`` and ``lang, total``; ``docs`` has ``text`` and ``lang``.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = keep_small(_stripes(texts, 1, None))
+    words = keep_small(_stripes(texts, 1))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     phrase = F.concat_ws(" ", F.when(F.col("prefix") != "", F.col("prefix")), "word")
     known = words.where(F.col("n") >= least).select("lang", phrase.alias("phrase"), F.lit(1).alias("words"), "n")
     found = known
+    all_words = totals.agg(F.sum("total")).first()[0] or 0
     for length in range(2, longest + 1):
         if not known.limit(1).count():
             break
+        common = known.where(F.col("n") * COMMON > all_words).select("lang", F.col("phrase").alias("prefix"), F.lit(True).alias("common"))
         known = keep_small(
-            _stripes(texts, length, known.select("lang", "phrase")).where(F.col("n") >= least)
+            _stripes(texts, length, known.select("lang", "phrase"), common).where(F.col("n") >= least)
             .select("lang", phrase.alias("phrase"), F.lit(length).alias("words"), "n")
         )
         found = found.unionByName(known)
