@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import align, counts, mix, naming, nearest, pack, pages, phrases, quality, similar, toxicity, wavelet
+from logpulse.llm import align, counts, mix, naming, nearest, pack, pages, phrases, private, quality, similar, toxicity, wavelet
 from logpulse.llm.frames import read
 from logpulse.llm.tokens import tokenizer_file
 from logpulse.session import fresh_dir
@@ -70,6 +70,11 @@ def strong_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return phrases.collocations(read(spark, tables_dir, "documents"))
 
 
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, network addresses, card or phone numbers."""
+    return private.private_digest(private.find_private(read(spark, tables_dir, "documents")))
+
+
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies fit each other in every document."""
     return align.align_tokens(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
