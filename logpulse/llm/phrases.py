@@ -28,6 +28,8 @@ from logpulse.llm.frames import keep_small
 CHUNK_WORDS = 4_000_000
 #: Bytes of text that are cut into words in one go.
 BLOCK = 1 << 19
+#: Rows that a task hands over at once; larger batches would take much memory on both sides.
+BATCH = 1 << 16
 #: A prefix with more than one in so many words of the corpus is common: its stripe is split into parts.
 COMMON, PARTS = 1000, 64
 #: Bits of the filter of frequent phrases: so many for each phrase, up to a fixed number.
@@ -136,17 +138,21 @@ def _stripes(docs: DataFrame, length: int, known: DataFrame | None = None, commo
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
 
-        def counted() -> pa.RecordBatch:
+        def counted() -> Iterator[pa.RecordBatch]:
             words.close()
-            return words.stripes(np.arange(words.n) if shared.value is None else words.frequent(length, shared.value), length)
+            entries = words.stripes(np.arange(words.n) if shared.value is None else words.frequent(length, shared.value), length)
+            for start in range(0, entries.num_rows, BATCH):
+                yield entries.slice(start, BATCH)
+            del entries
+            pa.default_memory_pool().release_unused()
 
         for batch in batches:
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
                 words.add(text, lang)
                 if words.n > CHUNK_WORDS:
-                    yield counted()
+                    yield from counted()
                     words = _Words()
-        yield counted()
+        yield from counted()
 
     # Entries of one stripe stay together, which makes them small to send; those of a very common prefix are dealt out.
     entries = docs.mapInArrow(count, _STRIPES)
