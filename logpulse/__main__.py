@@ -9,7 +9,8 @@ the session comes from the submitting environment.
     report      one day's three rankings, replacing that day in the result tables
     report-all  the rankings of every day in the fact table
     clicks      streaming course counters from the click topic
-    compact     fold finished counter deltas into a snapshot
+    compact     fold the counts that the click job stored so far into totals
+    publish     the rankings of some days into a database
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from logpulse.functions.urls import SITE_PREFIX
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="logpulse", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
@@ -36,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--facts", required=True)
     c.add_argument("--rejects", required=True)
     c.add_argument("--tz", default="UTC")
+    c.add_argument("--prefix", default=SITE_PREFIX, help="address of the site, which its content pages start with")
     c.add_argument("--dynamic", action="store_true", help="replace only the days present in this input")
 
     r = sub.add_parser("report", help="rebuild one day's rankings")
@@ -54,9 +58,14 @@ def _parser() -> argparse.ArgumentParser:
     k.add_argument("--checkpoint", required=True)
     k.add_argument("--interval", default="60 seconds")
 
-    m = sub.add_parser("compact", help="fold finished course-count deltas into a snapshot")
-    m.add_argument("--deltas", required=True)
-    m.add_argument("--snapshot", required=True)
+    m = sub.add_parser("compact", help="fold the counts that the click job stored so far into totals")
+    m.add_argument("--target", required=True, help="the click job's folder")
+
+    d = sub.add_parser("publish", help="replace some days' rankings in a database")
+    d.add_argument("--facts", required=True)
+    d.add_argument("--days", required=True, help="comma-separated, yyyyMMdd")
+    d.add_argument("--url", required=True, help="JDBC address")
+    d.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="JDBC option such as driver or user")
     return p
 
 
@@ -69,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
         J.format_job(spark.read.parquet(args.log), args.out, args.rejects, args.tz)
     elif args.command == "clean":
         J.clean_job(spark.read.parquet(args.log), spark.read.parquet(args.ranges), args.facts, args.rejects,
-                    args.tz, args.dynamic)
+                    args.tz, args.dynamic, prefix=args.prefix)
     elif args.command == "report":
         J.daily_report_job(spark, args.facts, args.day, J.ReportPaths(args.results))
     elif args.command == "report-all":
@@ -80,9 +89,13 @@ def main(argv: list[str] | None = None) -> int:
         click_counter_job(spark, args.brokers, args.topics.split(","), args.target, args.checkpoint,
                           args.interval).awaitTermination()
     elif args.command == "compact":
-        from logpulse.streaming.counters import compact_course_counts
+        from logpulse.sinks.versions import FolderTable
+        from logpulse.streaming.counters import fold_stores
 
-        compact_course_counts(spark, args.deltas, args.snapshot)
+        fold_stores(FolderTable(spark, args.target))
+    elif args.command == "publish":
+        options = dict(option.split("=", 1) for option in args.option)
+        J.publish_reports(spark, J.read_facts(spark, args.facts), args.days.split(","), args.url, **options)
     return 0
 
 

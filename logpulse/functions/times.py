@@ -86,3 +86,11 @@ def day_of_long_time(col: Column | str) -> Column:
 def day_of_compact_time(col: Column | str) -> Column:
     """'yyyyMMdd' from a 'yyyyMMddHHmmss' text."""
     return F.substring(_col(col), 1, 8)
+
+
+def wall_seconds(col: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a time in either text form, on the same clock and whatever the session's zone."""
+    digits = F.translate(_col(col), "-: ", "")
+    part = lambda start, length: F.substring(digits, start, length).cast("bigint")
+    days = F.unix_date(F.make_date(part(1, 4).cast("int"), part(5, 2).cast("int"), part(7, 2).cast("int"))).cast("bigint")
+    return days * 86400 + part(9, 2) * 3600 + part(11, 2) * 60 + part(13, 2)

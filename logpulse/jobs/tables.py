@@ -14,6 +14,7 @@ from logpulse.plans import access_jobs as J
 from logpulse.schemas import ACCESS_FACT, DAILY_VIEWS, FACT_COLUMNS
 from logpulse.session import fresh_dir, read_table_file
 from logpulse.sinks import files as S
+from logpulse.sinks.versions import FolderTable
 from logpulse.sources.files import parse_delimited
 
 ORDER_RECORD = StructType(
@@ -220,12 +221,10 @@ def read_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replace_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads daily views for all days, replaces one day twice and clears another; reads the table."""
-    table = fresh_dir(spark, "views")
-    facts = A.access_facts_ungeolocated(_t(spark, tables_dir, "access_log", True))
-    views = A.daily_views(facts).select(*DAILY_VIEWS.fieldNames())
-    S.write_partitioned(views, table, "day")
-    stored = S.read_partitioned(spark, table, DAILY_VIEWS).select(*DAILY_VIEWS.fieldNames())
+    table = FolderTable(spark, fresh_dir(spark, "views"))
+    facts = A.access_facts_ungeolocated(_t(spark, tables_dir, "access_log", True), columns=["cms_type", "cms_id", "day"])
+    table.replace(A.daily_views(facts).select(*DAILY_VIEWS.fieldNames()), "day")
     for _ in range(2):
-        S.replace_partition(A.daily_views(facts, REPLACED_DAY).select(*DAILY_VIEWS.fieldNames()), table, "day", REPLACED_DAY)
-    S.replace_partition(stored.limit(0), table, "day", CLEARED_DAY)
-    return S.read_partitioned(spark, table, DAILY_VIEWS).select(*DAILY_VIEWS.fieldNames())
+        table.replace(table.read([REPLACED_DAY]), "day", [REPLACED_DAY])
+    table.replace(table.read([]), "day", [CLEARED_DAY])
+    return table.read()

@@ -279,14 +279,14 @@ def top_traffic_per_day(facts: DataFrame, n: int = 10, cms_type: str = "video")
     )
 
 
-def report_union(views: DataFrame, city_top: DataFrame, traffic: DataFrame) -> DataFrame:
+def report_union(views: DataFrame, city: DataFrame, traffic: DataFrame) -> DataFrame:
     """The three rankings in one table, told apart by ``report``."""
     null_s, null_l, null_i = (F.lit(None).cast(t) for t in ("string", "bigint", "int"))
     v = views.select(
         F.lit("views").alias("report"), "day", "cms_id", null_s.alias("city"), "times",
         null_i.alias("times_rank"), null_l.alias("traffics"),
     )
-    c = city_top.select(
+    c = city.select(
         F.lit("city").alias("report"), "day", "cms_id", "city", "times", "times_rank", null_l.alias("traffics")
     )
     t = traffic.select(

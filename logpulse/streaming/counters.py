@@ -7,6 +7,10 @@ finished deltas, so a batch that failed half-way is ignored until it is
 replayed. Totals are sums over deltas plus an optional starting snapshot, so
 late clicks simply add to their own day. A delta folder belongs to one
 checkpoint: a new checkpoint restarts batch ids at 0 and needs a new target.
+
+The counts of both counter stores lie in one versioned table instead, with a part for
+each batch. Folding replaces the parts of all batches so far by one part of totals, in the
+same step that notes the last batch folded, so no count is ever read twice or missed.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from logpulse.functions.times import day_of_compact_time
 from logpulse.functions.urls import composite_key, referer_host
 from logpulse.operators.counters import COURSE_STORE, SEARCH_STORE, store_counts
 from logpulse.plans import clicks as K
+from logpulse.sinks.versions import FolderTable
 from logpulse.streaming.words import _trigger
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -82,14 +87,16 @@ def accumulate(
     checkpoint: str,
     trigger: dict | None = None,
     redelivered: bool = True,
+    save=None,
 ) -> StreamingQuery:
-    """Store ``deltas(clicks of the batch)`` as each batch's delta under ``target``.
+    """Store ``deltas(clicks of the batch)`` as each batch's delta under ``target``, or by ``save(delta, batch_id)``.
 
     Messages are deduplicated across batches (unless ``redelivered`` is false
     because the source delivers each once), parsed with the batch parser,
     and rejects are written next to the deltas, under ``_rejects``.
     """
     messages = distinct_stream_messages(stream) if redelivered else stream
+    save = save or (lambda delta, batch_id: delta.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = K.parse_click_messages(batch).persist()
@@ -97,7 +104,7 @@ def accumulate(
             clicks = parsed.where(F.col("keep")).select("ip", "time", "course_id", "status_code", "referer")
             rejects = parsed.where(F.col("reason").isNotNull()).select(*K.MESSAGE_KEY, "reason")
             rejects.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_rejects/batch_id={batch_id}")
-            deltas(clicks).write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+            save(deltas(clicks), batch_id)
         finally:
             parsed.unpersist()
 
@@ -113,8 +120,56 @@ def accumulate_course_counts(stream: DataFrame, target: str, checkpoint: str, tr
 
 def accumulate_store_counts(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
                             redelivered: bool = True) -> StreamingQuery:
-    """Durable per-batch deltas of both counter stores."""
-    return accumulate(stream, store_deltas, target, checkpoint, trigger, redelivered)
+    """Durable counts of both counter stores in the versioned table ``target``; see :func:`store_totals`."""
+    table = FolderTable(stream.sparkSession, target)
+    return accumulate(stream, store_deltas, target, checkpoint, trigger, redelivered, lambda delta, batch_id: add_batch(table, delta, batch_id))
+
+
+TOTALS = "totals"
+
+
+def add_batch(table: FolderTable, delta: DataFrame, batch_id: int) -> None:
+    """Store a batch's counts; a replay replaces them, and adds nothing once they are folded."""
+
+    def change(parts: dict, notes: dict) -> tuple[dict, dict] | None:
+        return None if batch_id <= notes.get("folded", -1) else (parts | {str(batch_id): folder}, notes)
+
+    if batch_id > table.state()["notes"].get("folded", -1):
+        folder = table.write(delta)[""]
+        table.commit(delta.schema, change)
+
+
+def start_stores(table: FolderTable, cells: DataFrame) -> None:
+    """Let both stores start from a cell-version log, once: later calls change nothing."""
+    if not table.state()["notes"].get("started"):
+        start = _start_counts(cells)
+        folder = table.write(start)[""]
+        table.commit(start.schema, lambda parts, notes: None if notes.get("started") else (parts | {"start": folder}, notes | {"started": True}))
+
+
+def fold_stores(table: FolderTable) -> None:
+    """Replace all counts stored so far by one part of totals.
+
+    Batches that finish meanwhile stay as they are. If another fold or a replay changed
+    what was added up, the fold starts again.
+    """
+    while True:
+        state = table.state()
+        folded = state["parts"]
+        batches = [int(name) for name in folded if name.isdigit()]
+        if not set(folded) - {TOTALS}:
+            return
+        totals = _summed(table.read(state=state))
+        folder = table.write(totals)[""]
+        last = max([state["notes"].get("folded", -1), *batches])
+
+        def change(parts: dict, notes: dict) -> tuple[dict, dict] | None:
+            if any(parts.get(name) != path for name, path in folded.items()):
+                return None
+            return {n: p for n, p in parts.items() if n not in folded} | {TOTALS: folder}, notes | {"folded": last}
+
+        if table.commit(totals.schema, change):
+            return
 
 
 def read_deltas(spark: SparkSession, target: str, schema: str, after: int = -1) -> DataFrame:
@@ -126,7 +181,6 @@ def read_deltas(spark: SparkSession, target: str, schema: str, after: int = -1)
 
 
 COURSE_DELTA = "day string, course_id int, click_count bigint"
-STORE_DELTA = "store_table string, row_key string, click_count bigint"
 
 
 def course_totals(spark: SparkSession, target: str, snapshot: str | None = None) -> DataFrame:
@@ -137,16 +191,20 @@ def course_totals(spark: SparkSession, target: str, snapshot: str | None = None)
     return parts.groupBy("day", "course_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
+def _start_counts(cells: DataFrame) -> DataFrame:
+    """Latest stored value of every key of both stores."""
+    stores = [store_counts(cells, store).select(F.lit(store).alias("store_table"), "row_key", "click_count") for store in (COURSE_STORE, SEARCH_STORE)]
+    return stores[0].unionByName(stores[1])
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("store_table", "row_key").agg(F.sum("click_count").cast("bigint").alias("click_count"))
+
+
 def store_totals(spark: SparkSession, target: str, start_cells: DataFrame | None = None) -> DataFrame:
-    """Final counters per store and row key: starting values (latest stored version) plus finished deltas."""
-    deltas = read_deltas(spark, target, STORE_DELTA)
-    parts = deltas
-    if start_cells is not None:
-        start = store_counts(start_cells, COURSE_STORE).select(F.lit(COURSE_STORE).alias("store_table"), "*").unionByName(
-            store_counts(start_cells, SEARCH_STORE).select(F.lit(SEARCH_STORE).alias("store_table"), "*")
-        )
-        parts = start.select("store_table", "row_key", "click_count").unionByName(deltas)
-    return parts.groupBy("store_table", "row_key").agg(F.sum("click_count").cast("bigint").alias("click_count"))
+    """Current counters per store and row key, plus starting values (latest stored version) if given here."""
+    counts = FolderTable(spark, target).read()
+    return _summed(counts if start_cells is None else counts.unionByName(_start_counts(start_cells)))
 
 
 def _latest_snapshot(spark: SparkSession, snapshot: str | None) -> tuple[DataFrame | None, int]:

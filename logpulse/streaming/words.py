@@ -25,6 +25,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logpulse.operators.words import word_count, words
 from logpulse.sinks import jdbc as SJ
+from logpulse.sinks.versions import FolderTable
 
 
 def _trigger(writer: DataStreamWriter, trigger: dict | None) -> DataStreamWriter:
@@ -133,10 +134,14 @@ def stateful_word_count(
 
 
 def complete_table(agg: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write a streaming aggregate's full result over ``target`` on every trigger."""
+    """Replace the versioned table ``target`` by a streaming aggregate's full result on every trigger.
+
+    Read it with :class:`~logpulse.sinks.versions.FolderTable`, also while the stream runs.
+    """
+    table = FolderTable(agg.sparkSession, target)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        table.replace(batch)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -193,15 +198,14 @@ def word_counts_to_jdbc(
 ) -> StreamingQuery:
     """Store each micro-batch's ``batch_id, word, wordcount`` in a relational table, replay-safe.
 
-    A batch's rows go first to a staging table, then one transaction deletes
-    any rows of that batch id and copies the new ones; values are bound.
+    ``table`` is made if it is missing, and a replayed batch replaces its own rows.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = word_count(batch, "value", sep).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "word", F.col("count").alias("wordcount")
         )
-        SJ.replace_rows(counts, url, table, "batch_id", batch_id, f"{table}_staging", **options)
+        SJ.replace_rows(counts, url, table, "batch_id", [batch_id], **options)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from logpulse.sinks import files as S
 from logpulse.sinks import jdbc as SJ
+from logpulse.sinks.versions import FolderTable
 from logpulse.sources import files as SF
-from logpulse.sources.jdbc import read_jdbc
+from logpulse.sources.jdbc import quoted, read_jdbc
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
 
@@ -104,12 +105,59 @@ def test_jdbc_write_read_and_atomic_replace(spark):
     SJ.write_jdbc(df, url, "views", driver=DERBY)
     back = read_jdbc(spark, url, "views", "cms_id", 0, 50, 4, driver=DERBY)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    SJ.execute(spark, url, [("CREATE TABLE views_staging (day VARCHAR(8), cms_id BIGINT, times BIGINT)", [])])
-    new = spark.createDataFrame([("20240302", 7, 70)], "day string, cms_id bigint, times bigint")
+
+
+def test_database_rows_are_replaced_without_tables_made_in_advance(spark):
+    # Made-up daily views in an in-process database.
+    url = "jdbc:derby:memory:replacetest;create=true"
+    schema, options = "day string, cms_id bigint, times bigint", {"driver": DERBY, "createTableColumnTypes": "day VARCHAR(8)"}
+    first = spark.createDataFrame([("20240301", 1, 2), ("20240302", 1, 5)], schema)
+    new = spark.createDataFrame([("20240302", 7, 70), ("20240303", 8, 80)], schema)
+    SJ.replace_rows(first, url, "views", "day", ["20240301", "20240302"], **options)
     for _ in range(2):
-        SJ.replace_rows(new, url, "views", "day", "20240302", "views_staging", driver=DERBY, truncate="true")
-    SJ.replace_rows(new.limit(0), url, "views", "day", "20240301", "views_staging", driver=DERBY, truncate="true")
-    assert [tuple(r) for r in read_jdbc(spark, url, "views", driver=DERBY).collect()] == [("20240302", 7, 70)]
+        SJ.replace_rows(new, url, "views", "day", ["20240302"], **options)
+    rows = lambda: sorted(tuple(r) for r in read_jdbc(spark, url, quoted(spark, url, "views"), driver=DERBY).collect())
+    assert rows() == [("20240301", 1, 2), ("20240302", 7, 70)]
+    with pytest.raises(Exception):
+        SJ.replace_rows(new.withColumn("times", F.expr("raise_error('lost')").cast("bigint")), url, "views", "day", ["20240302"], **options)
+    assert rows() == [("20240301", 1, 2), ("20240302", 7, 70)]
+    SJ.replace_rows(new.limit(0), url, "views", "day", ["20240301"], **options)
+    assert rows() == [("20240302", 7, 70)]
+
+
+def test_versioned_table_shows_old_or_new_rows(spark, scratch):
+    schema = "day string, v int"
+    table = FolderTable(spark, f"{scratch}/t", keep=2)
+    with pytest.raises(ValueError):
+        table.read()
+    rows = lambda: sorted(tuple(r) for r in FolderTable(spark, f"{scratch}/t").read().collect())
+    first = [("20240301", 1), ("20240302", 2), ("a b/ü", 3)]
+    table.replace(spark.createDataFrame(first, schema), "day")
+    assert rows() == first
+    table.write(spark.createDataFrame([("20240301", 9)], schema), "day")  # a job that dies before it commits
+    assert rows() == first
+    with pytest.raises(Exception):
+        table.replace(spark.createDataFrame(first, schema).withColumn("v", F.expr("raise_error('lost')").cast("int")), "day", ["20240301"])
+    assert rows() == first
+    table.replace(spark.createDataFrame([("20240301", 9), ("20240302", 9)], schema), "day", ["20240301", "a b/ü"])
+    assert rows() == [("20240301", 9), ("20240302", 2)]
+    assert [tuple(r) for r in table.read(["20240302", "20240399"]).collect()] == [("20240302", 2)]
+
+
+def test_versioned_table_keeps_what_another_writer_commits(spark, scratch):
+    one, other = (FolderTable(spark, f"{scratch}/t") for _ in range(2))
+    one.replace(spark.createDataFrame([("a", 1)], "day string, v int"), "day")
+    rows = spark.createDataFrame([("b", 2)], "day string, v int")
+    met = []
+
+    def change(parts, notes):
+        if not met:  # the other writer is faster once
+            met.append(other.replace(spark.createDataFrame([("c", 3)], "day string, v int"), "day", ["c"]))
+        return parts | new, notes
+
+    new = one.write(rows, "day")
+    one.commit(rows.schema, change)
+    assert sorted(tuple(r) for r in one.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
 def test_jdbc_errors_raise(spark):

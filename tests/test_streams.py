@@ -4,6 +4,7 @@ import os
 import pytest
 
 from logpulse.schemas import CLICK_MESSAGES, TEXT_LINES
+from logpulse.sinks.versions import FolderTable
 from logpulse.streaming import clicks as SC
 from logpulse.streaming import counters as SK
 from logpulse.streaming import sources as SS
@@ -36,11 +37,11 @@ def test_running_totals_resume_after_restart(spark, scratch):
     land_text(f"{scratch}/in", "1.txt", ["a b a"])
     start = lambda: SW.stateful_word_count(SS.stream_files(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/ck")
     run(start())
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("a", 2), ("b", 1)]
+    assert sorted(tuple(r) for r in FolderTable(spark, f"{scratch}/out").read().collect()) == [("a", 2), ("b", 1)]
     land_text(f"{scratch}/in", "2.txt", ["b c"])
     os.utime(f"{scratch}/in/2.txt", (2e9, 2e9))
     run(start())
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("a", 2), ("b", 2), ("c", 1)]
+    assert sorted(tuple(r) for r in FolderTable(spark, f"{scratch}/out").read().collect()) == [("a", 2), ("b", 2), ("c", 1)]
 
 
 def test_sliding_windows_cover_each_time_twice(spark, scratch):
@@ -50,7 +51,7 @@ def test_sliding_windows_cover_each_time_twice(spark, scratch):
     stream = SS.stream_table_files(spark, f"{scratch}/in", TEXT_LINES)
     run(SW.windowed_word_counts(stream, "arrived", "10 seconds", f"{scratch}/out", f"{scratch}/ck", slide="5 seconds"))
     got = sorted((r.window_start.second, r.window_end.second % 60, r.word, r["count"])
-                 for r in spark.read.parquet(f"{scratch}/out").collect())
+                 for r in FolderTable(spark, f"{scratch}/out").read().collect())
     assert got == sorted([(0, 10, "x", 2), (0, 10, "y", 1), (55, 5, "x", 1), (55, 5, "y", 1), (5, 15, "x", 1)])
 
 
@@ -142,7 +143,7 @@ def test_windowed_course_clicks_use_log_wall_clock(spark, scratch):
     land = f"{scratch}/in"
     _messages(spark, [(1, click("2024-03-01", 112), 1), (2, click("2024-02-20", 112), 2)], land)
     run(SC.windowed_course_clicks(SS.click_message_files(spark, land), f"{scratch}/out", f"{scratch}/ck"))
-    got = sorted((str(r.window_start), str(r.window_end), r.clicks) for r in spark.read.parquet(f"{scratch}/out").collect())
+    got = sorted((str(r.window_start), str(r.window_end), r.clicks) for r in FolderTable(spark, f"{scratch}/out").read().collect())
     assert got == [("2024-02-20 09:30:00", "2024-02-20 10:30:00", 1), ("2024-02-20 10:00:00", "2024-02-20 11:00:00", 1),
                    ("2024-03-01 09:30:00", "2024-03-01 10:30:00", 1), ("2024-03-01 10:00:00", "2024-03-01 11:00:00", 1)]
 
