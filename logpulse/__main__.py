@@ -11,6 +11,7 @@ the session comes from the submitting environment.
     clicks      streaming course counters from the click topic
     compact     fold the counts that the click job stored so far into totals
     publish     the rankings of some days into a database
+    watch       streaming daily rankings from access-log lines as they arrive
 """
 
 from __future__ import annotations
@@ -66,6 +67,14 @@ def _parser() -> argparse.ArgumentParser:
     d.add_argument("--days", required=True, help="comma-separated, yyyyMMdd")
     d.add_argument("--url", required=True, help="JDBC address")
     d.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="JDBC option such as driver or user")
+
+    w = sub.add_parser("watch", help="keep the daily rankings current while access-log lines arrive")
+    w.add_argument("--log", required=True, help="folder in which Parquet files of shipped lines land")
+    w.add_argument("--ranges", required=True)
+    w.add_argument("--prefix", default=SITE_PREFIX, help="address of the site, which its content pages start with")
+    w.add_argument("--out", required=True)
+    w.add_argument("--checkpoint", required=True)
+    w.add_argument("--interval", help="time between batches, such as '60 seconds'; by default it ends when all files are read")
     return p
 
 
@@ -96,6 +105,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "publish":
         options = dict(option.split("=", 1) for option in args.option)
         J.publish_reports(spark, J.read_facts(spark, args.facts), args.days.split(","), args.url, **options)
+    elif args.command == "watch":
+        from logpulse.schemas import ACCESS_LOG
+        from logpulse.streaming.reports import keep_reports
+        from logpulse.streaming.sources import stream_table_files
+        from logpulse.streaming.words import run_to_end
+
+        trigger = {"processingTime": args.interval} if args.interval else None
+        log = stream_table_files(spark, args.log, ACCESS_LOG)
+        run_to_end(keep_reports(log, spark.read.parquet(args.ranges), args.out, args.checkpoint, args.prefix, trigger=trigger))
     return 0
 
 

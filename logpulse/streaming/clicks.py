@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logpulse.functions.text import decode_payload
 from logpulse.plans import clicks as K
 from logpulse.streaming.counters import distinct_stream_messages
+from logpulse.streaming.seen import SeenMessages
 from logpulse.streaming.words import _trigger, complete_table, per_batch
 
 
@@ -31,10 +32,12 @@ def append_to_files(stream: DataFrame, target: str, checkpoint: str, trigger: di
 def batch_record_count(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """``records``: distinct messages in each micro-batch, stored per batch id; empty batches store nothing."""
 
-    def compute(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 0)
+    seen = SeenMessages(stream.sparkSession, f"{target.rstrip('/')}/_seen")
 
-    return per_batch(distinct_stream_messages(stream), compute, target, checkpoint, trigger)
+    def compute(batch: DataFrame, batch_id: int) -> DataFrame:
+        return seen.take(batch, batch_id).agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 0)
+
+    return per_batch(stream, compute, target, checkpoint, trigger)
 
 
 def windowed_course_clicks(

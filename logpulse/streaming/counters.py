@@ -24,6 +24,7 @@ from logpulse.functions.urls import composite_key, referer_host
 from logpulse.operators.counters import COURSE_STORE, SEARCH_STORE, store_counts
 from logpulse.plans import clicks as K
 from logpulse.sinks.versions import FolderTable
+from logpulse.streaming.seen import SeenMessages
 from logpulse.streaming.words import _trigger
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -91,15 +92,15 @@ def accumulate(
 ) -> StreamingQuery:
     """Store ``deltas(clicks of the batch)`` as each batch's delta under ``target``, or by ``save(delta, batch_id)``.
 
-    Messages are deduplicated across batches (unless ``redelivered`` is false
-    because the source delivers each once), parsed with the batch parser,
-    and rejects are written next to the deltas, under ``_rejects``.
+    Messages delivered again count once however late they come (unless ``redelivered`` is
+    false because the source delivers each once); ``_seen`` under ``target`` has the ranges
+    of offsets taken so far. Rejects are written next to it, under ``_rejects``.
     """
-    messages = distinct_stream_messages(stream) if redelivered else stream
+    seen = SeenMessages(stream.sparkSession, f"{target.rstrip('/')}/_seen") if redelivered else None
     save = save or (lambda delta, batch_id: delta.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = K.parse_click_messages(batch).persist()
+        parsed = K.parse_click_messages(seen.take(batch, batch_id) if seen else batch).persist()
         try:
             clicks = parsed.where(F.col("keep")).select("ip", "time", "course_id", "status_code", "referer")
             rejects = parsed.where(F.col("reason").isNotNull()).select(*K.MESSAGE_KEY, "reason")
@@ -108,7 +109,7 @@ def accumulate(
         finally:
             parsed.unpersist()
 
-    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 

@@ -3,13 +3,18 @@ import os
 
 import pytest
 
+from logpulse.__main__ import main
+from logpulse.jobs import access
+from logpulse.plans import access_jobs as J
 from logpulse.schemas import CLICK_MESSAGES, TEXT_LINES
 from logpulse.sinks.versions import FolderTable
 from logpulse.streaming import clicks as SC
 from logpulse.streaming import counters as SK
+from logpulse.streaming import reports as SR
 from logpulse.streaming import sources as SS
 from logpulse.streaming import visits as SV
 from logpulse.streaming import words as SW
+from logpulse.streaming.seen import SeenMessages
 
 
 def land_text(folder, name, lines):
@@ -195,3 +200,52 @@ def test_messages_that_arrive_days_late_still_count_once(spark, scratch):
     _messages(spark, [(3, click("2024-03-02", 112), 1), (1, click("2024-03-09", 112), 20_000)], land)
     run(start())
     assert {(r.day, r.click_count) for r in SK.course_totals(spark, f"{scratch}/ld").collect()} == {("20240309", 2), ("20240302", 1)}
+
+
+def test_offsets_taken_are_kept_as_few_ranges(spark, scratch):
+    """Made-up messages: offsets of two partitions, with gaps that late messages fill."""
+    seen = SeenMessages(spark, f"{scratch}/seen")
+    messages = lambda rows: spark.createDataFrame([("t", p, o) for p, o in rows], "topic string, kafka_partition int, msg_offset bigint")
+    take = lambda rows, batch: sorted((r.kafka_partition, r.msg_offset) for r in seen.take(messages(rows), batch).collect())
+    ranges = lambda batch: sorted(tuple(r)[1:] for r in seen.table.read([str(batch)]).collect())
+    edge = 1 << 16  # ranges go on over the edge of a block
+    assert take([(0, edge - 2), (0, edge - 1), (0, edge), (0, edge), (0, edge + 5), (1, 7)], 0) == [(0, edge - 2), (0, edge - 1), (0, edge), (0, edge + 5), (1, 7)]
+    second = [(0, o) for o in range(edge - 1, edge + 8)]
+    for _ in range(2):  # a replay takes the same messages
+        assert take(second, 1) == [(0, edge + i) for i in (1, 2, 3, 4, 6, 7)]
+    assert ranges(1) == [(0, edge - 2, edge + 7), (1, 7, 7)]
+    assert take([(0, edge), (1, 7), (1, 5)], 2) == [(1, 5)]
+
+
+def test_folding_both_stores_changes_no_total(spark, scratch):
+    # Made-up counts; the same key in both stores stays apart.
+    table = FolderTable(spark, f"{scratch}/stores")
+    counts = lambda *rows: spark.createDataFrame(rows, "store_table string, row_key string, click_count bigint")
+    totals = lambda: sorted(tuple(r) for r in SK.store_totals(spark, table.path).collect())
+    SK.add_batch(table, counts(("a", "k", 1), ("b", "k", 5)), 0)
+    SK.add_batch(table, counts(("a", "k", 2)), 1)
+    SK.add_batch(table, counts(("a", "k", 3)), 1)
+    table.write(counts(("a", "k", 100)))  # a batch that never finished
+    assert totals() == [("a", "k", 4), ("b", "k", 5)]
+    SK.fold_stores(table)
+    SK.add_batch(table, counts(("a", "k", 3)), 1)
+    assert totals() == [("a", "k", 4), ("b", "k", 5)] and list(table.state()["parts"]) == [SK.TOTALS]
+    SK.add_batch(table, counts(("b", "k", 1)), 2)
+    SK.fold_stores(table)
+    SK.fold_stores(table)
+    assert sorted(map(tuple, table.read([SK.TOTALS]).collect())) == totals() == [("a", "k", 4), ("b", "k", 6)]
+
+
+def test_streamed_rankings_equal_those_of_the_whole_log(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(SR, "MOST_PARTS", 1)
+    tables = os.path.join(data_root, "odd")
+    log = spark.read.parquet(f"{tables}/access_log.parquet")
+    for part in log.randomSplit([1.0] * 3, seed=3):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        command = ["watch", "--log", f"{scratch}/log", "--ranges", f"{tables}/ip_ranges.parquet", "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ck"]
+        assert main(command) == 0
+    got = sorted(map(tuple, J.read_reports(spark, J.ReportPaths(f"{scratch}/out/results")).collect()), key=str)
+    assert got == sorted(map(tuple, access.access_reports_all_days(spark, tables).collect()), key=str)
+    rejected = spark.read.parquet(f"{scratch}/out/rejects").select("server", "file_name", "line_no").distinct().count()
+    assert rejected == access.access_log_rejects(spark, tables).count()
+    assert all(name.endswith("/merged") for name in FolderTable(spark, f"{scratch}/out/facts").state()["parts"])
