@@ -58,15 +58,10 @@ def _plain(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFram
 
 
 def format_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First stage: writes the tab-separated lines and quarantine, returns the formatted rows.
-
-    The parsed, distinct lines are checkpointed once to the shared folder; the
-    writes and the returned rows both read that checkpoint.
-    """
-    out = fresh_dir(spark, "formatted")
-    records = A.format_records(_log(spark, tables_dir)).checkpoint(eager=True)
-    J.write_formatted(records, f"{out}/lines", f"{out}/rejects")
-    return records.where(F.col("reason").isNull()).select("time", "url", "traffic", "ip")
+    """First stage: writes the tab-separated lines and quarantine, returns the formatted rows."""
+    out, log = fresh_dir(spark, "formatted"), _log(spark, tables_dir)
+    J.format_job(log, f"{out}/lines", f"{out}/rejects")
+    return A.format_access_log(log)
 
 
 def clean_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,20 +95,6 @@ def format_access_log(log: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def format_records(log: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Every distinct shipped line once with its formatted fields, or its ``line`` and ``reason`` if rejected."""
-    tok = with_tokens(log)
-    parsed = tok.select(*LINE_KEY, "line", *_formatted(tok, tz))
-    bad = F.col("_n_tokens") < MIN_TOKENS
-    cols = parsed.select(
-        *LINE_KEY,
-        F.when(bad, F.lit(REASON_TOKENS)).alias("reason"),
-        F.when(bad, F.col("line")).alias("line"),
-        *[F.when(~bad, F.col(c)).alias(c) for c in ("time", "url", "traffic", "ip")],
-    )
-    return distinct_shipped(cols, *cols.columns[len(LINE_KEY) :])
-
-
 def format_rejects(log: DataFrame) -> DataFrame:
     """Distinct shipped lines the formatting stage rejects, with ``reason``."""
     n = F.size(tokenize(F.col("line"), " "))

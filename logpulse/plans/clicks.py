@@ -175,3 +175,20 @@ def top_referral_hosts(clicks: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("day").orderBy(F.desc("click_count"), F.asc("host"))
     ranked = per_host.withColumn("host_rank", F.row_number().over(w))
     return ranked.where(F.col("host_rank") <= n).select("day", "host", "click_count", "host_rank")
+
+
+def clean_click_job(messages: DataFrame, clicks_dir: str, rejects_dir: str, on_error: str = "quarantine") -> None:
+    """Write the typed clicks, and the rejected messages with topic, partition, offset and reason.
+
+    Both folders must be new. With ``on_error="fail"`` any rejected message fails the job
+    before anything is written. Clicks, rejects and messages of other pages add up to the
+    distinct messages.
+    """
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    rejected = click_rejects(messages)
+    bad = rejected.limit(1).collect() if on_error == "fail" else []
+    if bad:
+        raise ValueError(f"malformed click message: {bad[0].asDict()}")
+    clean_click_log(messages).write.parquet(clicks_dir)
+    rejected.write.parquet(rejects_dir)

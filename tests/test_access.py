@@ -1,5 +1,5 @@
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -211,3 +211,22 @@ def test_fail_mode_stops_on_a_malformed_line(spark, sf, scratch):
     good = log.join(A.access_rejects(log).select(*A.LINE_KEY), A.LINE_KEY, "left_anti")
     AJ.clean_job(good, _ranges(spark, sf), f"{scratch}/g", f"{scratch}/s", on_error="fail")
     assert AJ.read_facts(spark, f"{scratch}/g").count() == good.select(*A.LINE_KEY).distinct().count()
+
+
+def test_another_site_is_cleaned_by_its_own_prefix(spark, scratch):
+    # Made-up lines of two sites.
+    line = '1.0.0.1 - - [05/Mar/2024:10:00:00 +0000] "GET /x HTTP/1.1" 200 7 "h" "{}video/{}" - "agent"'
+    rows = [("w", "f", i, line.format(site, i)) for i, site in enumerate(["http://other.example/", "http://www.coursehub.example/"])]
+    log = spark.createDataFrame(rows, "server string, file_name string, line_no int, line string")
+    ranges = spark.createDataFrame([(1 << 24, (1 << 24) + 255, "Ona")], "start_ip bigint, end_ip bigint, city string")
+    AJ.clean_job(log, ranges, f"{scratch}/facts", f"{scratch}/rejects", prefix="http://other.example/")
+    videos = AJ.read_facts(spark, f"{scratch}/facts").where("cms_type = 'video'")
+    assert [(r.cms_id, r.city, r.traffic) for r in videos.collect()] == [(0, "Ona", 7)]
+
+
+def test_top_traffic_per_day_ranks_the_daily_traffic(spark, sf):
+    days = defaultdict(list)
+    for r in J.daily_traffic(spark, sf).collect():
+        days[r.day].append((-r.traffics, r.cms_id))
+    want = sorted((day, cms_id, -t, rank) for day, rows in days.items() for rank, (t, cms_id) in enumerate(sorted(rows)[:10], 1))
+    assert sorted(map(tuple, J.top_traffic_per_day(spark, sf).collect())) == want

@@ -1,9 +1,11 @@
+import os
 from collections import Counter
 
 import pytest
 
 from logpulse.jobs import clicks as J
 from logpulse.operators import counters as C
+from logpulse.plans import clicks as K
 from tests import reference as R
 
 
@@ -97,3 +99,15 @@ def test_top_referral_hosts_per_day(spark, sf):
         days.setdefault(day, []).append((-n, host))
     want = {(d, h, -n, i) for d, xs in days.items() for i, (n, h) in enumerate(sorted(xs)[:5], start=1)}
     assert {tuple(r) for r in J.top_referral_hosts_per_day(spark, sf).collect()} == want
+
+
+def test_rejected_messages_are_kept_or_fail_the_job(spark, sf, scratch):
+    messages = spark.read.parquet(f"{sf}/click_messages.parquet")
+    K.clean_click_job(messages, f"{scratch}/clicks", f"{scratch}/rejects")
+    clicks, rejects = (spark.read.parquet(f"{scratch}/{name}") for name in ("clicks", "rejects"))
+    other_pages = K.parse_click_messages(messages).where("reason is null and not keep").select(*K.MESSAGE_KEY).distinct().count()
+    assert clicks.count() + rejects.count() + other_pages == messages.select(*K.MESSAGE_KEY).distinct().count()
+    assert rejects.columns == ["topic", "kafka_partition", "msg_offset", "reason"] and rejects.count() > 0
+    with pytest.raises(ValueError, match="malformed"):
+        K.clean_click_job(messages, f"{scratch}/clicks2", f"{scratch}/rejects2", on_error="fail")
+    assert not os.path.exists(f"{scratch}/clicks2")
