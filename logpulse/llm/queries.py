@@ -13,7 +13,9 @@ from logpulse.session import fresh_dir
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5 : 2 : 1, takes of every document."""
-    return mix.choose_copies(read(spark, tables_dir, "documents"))
+    mixed = mix.choose_copies(read(spark, tables_dir, "documents"))
+    first = ["doc_id", "size", "source_size", "target", "taken"]
+    return mixed.select(*first, *[c for c in mixed.columns if c not in first])
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
