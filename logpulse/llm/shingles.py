@@ -6,13 +6,14 @@ import hashlib
 
 import numpy as np
 
+from logpulse.llm.worker import keep_in_worker
+
 #: Bytes of text that are hashed in one go.
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(0, np.uint64), np.ones(0, np.uint64)
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix_bits(x: np.ndarray) -> np.ndarray:
     """Spread a number's information over all of its bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xA0761D6478BD642F)
@@ -21,12 +22,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2 ** 64."""
-    global _powers
-    if len(_powers[0]) < n:
-        _powers = tuple(
-            np.concatenate(([np.uint64(1)], np.cumprod(np.full(n, base, np.uint64)))) for base in (_BASE, pow(_BASE, -1, 1 << 64))
-        )
-    return _powers
+    size = max(_CHUNK, 1 << (n - 1).bit_length()) + 1
+    return keep_in_worker(
+        ("powers", size), lambda: tuple(np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, base, np.uint64)))) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    )
 
 
 def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,7 +36,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers_up_to(len(data) + 1)
     lower = data.astype(np.uint64) + np.uint64(1) + np.where((data >= 65) & (data <= 90), np.uint64(32), np.uint64(0))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(lower * up[: len(data)])))
-    return starts, _mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return starts, mix_bits((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
@@ -60,8 +59,8 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
         cuts = np.searchsorted(starts, offsets)
         long = words[: max(0, len(words) - width + 1)] * np.uint64(3)
         for i in range(1, width):
-            long = _mix(long) + words[i : i + len(long)]
-        long = _mix(long)
+            long = mix_bits(long) + words[i : i + len(long)]
+        long = mix_bits(long)
         for first, last in zip(cuts[:-1], cuts[1:]):
             n = last - first
             if n >= width:
@@ -69,8 +68,8 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
             elif n:
                 one = words[first : first + 1] * np.uint64(5 + 2 * n)
                 for word in words[first + 1 : last]:
-                    one = _mix(one) + word
-                sets.append(_mix(one))
+                    one = mix_bits(one) + word
+                sets.append(mix_bits(one))
             else:
                 sets.append(np.zeros(0, np.uint64))
         begin = end

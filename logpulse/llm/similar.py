@@ -10,10 +10,11 @@ For large sets there would be too many pairs, so single tokens and their lists o
 sets are used. The size where one way gets cheaper than the other follows from the
 data.
 
-Where very many sets meet under one key, each is first compared with a few leaders.
-Most groups of copies are connected after that, and only pairs that are still apart
-are compared one by one, if enough of both sets follows where they first meet. No
-pair that could connect two groups is left out.
+Sets are compared in the task that holds their keys. Most similar documents are copies
+of something, so each set first meets the one that it seems to share most keys with. Most
+groups are connected after a few such turns, and keys whose sets all belong to one group
+are done with. Then all pairs of sets that are still apart are checked, if enough of both
+follows where they meet. No pair that could connect two groups is left out.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.components import components
 from logpulse.llm.frames import keep_small, null_safe_join, type_of
-from logpulse.llm.shingles import set_name, shingle_sets
+from logpulse.llm.shingles import mix_bits, set_name, shingle_sets
 
 #: Counters that estimate how many sets hold a token; they only decide the tokens' order.
 COUNTERS = 1 << 22
@@ -42,12 +43,16 @@ PROFILE = 256
 FILTER_MAPS = 1024
 #: Sizes up to which listing pairs of tokens is considered.
 MOST_SMALL = 40
-#: Sets that others are first compared with under each key.
-LEADERS = 4
-#: Pairs that must be left for each key of a set to make such a turn, with its many passes, worth it.
-WORTH_A_TURN = 16
+#: Keys of a set in one bucket that each propose a partner.
+PROPOSERS = 8
+#: Another turn follows if one in so many proposed pairs was similar.
+WORTH_A_TURN = 20
 #: Keys that one task groups.
 KEYS_PER_BUCKET = 1_000_000
+#: Sets with one key from which on they are dealt to several tasks.
+SETS_PER_KEY = 1 << 16
+#: Texts compared with one leader in a row; more go to several tasks.
+TEXTS_PER_LEADER = 1000
 
 
 def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -125,9 +130,10 @@ def _frequencies(survey: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray,
     sizes = np.zeros(MOST_SMALL + 2, np.int64)
     for row in sketches.collect():
         if row["slice"] == COUNTERS // SLICE:
-            sizes = np.frombuffer(row["counts"], np.int64)
+            sizes += np.frombuffer(row["counts"], np.int64)
         else:
-            counters[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
+            more = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
+            counters[row["slice"]] += np.minimum(more, ~counters[row["slice"]])
     return counters.reshape(-1), sizes[:-1], int(sizes[-1])
 
 
@@ -171,9 +177,10 @@ def _keys(shingles: np.ndarray, levels: np.ndarray, boundary: int, percent: int)
 
 
 def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int, percent: int) -> DataFrame:
-    """``key, node, size, place`` for keys that at least two different sets have."""
+    """Keys that at least two different sets have, packed as :func:`_packed_sets` says."""
     usual = 2 * tokens / COUNTERS + 8
     levels = np.ceil(np.log2(np.maximum(1, counters / usual))).astype(np.uint8)
+    whole = int(max(0, np.log2(SETS_PER_KEY / usual)))
     buckets = max(8, tokens * (100 - percent) // 100 // KEYS_PER_BUCKET)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
@@ -183,18 +190,22 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
         number = 0
 
         def deal() -> pa.RecordBatch:
-            keys, nodes, sizes, frequent, places = (np.concatenate(x) for x in zip(*held))
-            # A frequent key's sets are dealt to several buckets.
-            salt = (nodes.view(np.uint64) >> np.uint64(20)) & ((np.uint64(1) << np.minimum(frequent, 20).astype(np.uint64)) - np.uint64(1))
+            keys, split, places = (np.concatenate([h[i] for h in held]) for i in (2, 3, 4))
+            lengths = [len(h[2]) for h in held]
+            nodes, sizes = np.repeat(np.array([h[0] for h in held], np.int64), lengths), np.repeat(np.array([h[1] for h in held], np.int32), lengths)
+            # A very frequent key's sets are dealt to several buckets.
+            salt = (nodes.view(np.uint64) >> np.uint64(20)) & ((np.uint64(1) << np.minimum(split, 20).astype(np.uint64)) - np.uint64(1))
             bucket = ((keys ^ (salt * np.uint64(_SALT))) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-            spans = list(zip(cuts[:-1], cuts[1:]))
-            pack = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in spans], pa.binary())
-            return pa.RecordBatch.from_arrays(
-                [pa.array([bucket[order[a]] for a, _ in spans], pa.int32()), pack(keys), pack(nodes), pack(sizes), pack(frequent), pack(places)],
-                names=["bucket", "keys", "nodes", "sizes", "frequent", "places"],
-            )
+            columns: list[list] = [[], [], [], [], [], [], []]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                own = order[a:b]
+                runs = np.flatnonzero(np.diff(nodes[own], prepend=~nodes[own[0]]))
+                parts = keys[own], places[own], split[own], nodes[own[runs]], sizes[own[runs]], np.diff(np.append(runs, len(own))).astype(np.int32)
+                for column, value in zip(columns, (bucket[own[0]], *(x.tobytes() for x in parts))):
+                    column.append(value)
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=["bucket", *packed])
 
         for batch in batches:
             for shingles in shingle_sets(batch.column("text").to_pylist()):
@@ -203,35 +214,132 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
                     continue
                 seen.add(node)
                 keys, frequent, places = _keys(shingles, shared.value, boundary, percent)
-                held.append((keys, np.full(len(keys), node, np.int64), np.full(len(keys), len(shingles), np.int32), frequent, places))
+                # A place that is too low only lets more pairs through.
+                held.append((node, len(shingles), keys, np.maximum(frequent, whole) - np.uint8(whole), np.minimum(places, 65535).astype(np.uint16)))
                 number += len(keys)
-                if number > 2_000_000:
+                if number > 1_000_000:
                     yield deal()
                     held, number = [], 0
         if number:
             yield deal()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, nodes, sizes, frequent, places = (
-            np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("nodes", np.int64), ("sizes", np.int32), ("frequent", np.uint8), ("places", np.int32))
-        )
+        keys, places, split, nodes, sizes, runs = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in packed.items())
+        nodes, sizes = np.repeat(nodes, runs), np.repeat(sizes, runs)
         order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
-        new_key = np.diff(keys, prepend=keys[:1]) != 0
-        new_key[:1] = True
-        first = new_key | (np.diff(nodes, prepend=nodes[:1]) != 0)
-        order, keys, nodes, new_key = order[first], keys[first], nodes[first], new_key[first]
-        begins = np.flatnonzero(new_key)
-        together = np.repeat(np.diff(np.append(begins, len(keys))), np.diff(np.append(begins, len(keys))))
-        chosen = (together > 1) | (frequent[order] > 0)
-        return pa.table({"key": keys[chosen].view(np.int64), "node": nodes[chosen], "size": sizes[order[chosen]], "place": places[order[chosen]]})
+        order = order[(np.diff(keys[order], prepend=~keys[order[:1]]) != 0) | (np.diff(nodes[order], prepend=~nodes[order[:1]]) != 0)]
+        return _packed_sets(table["bucket"][0].as_py(), keys[order], nodes[order], nodes[order], sizes[order], places[order], split[order], percent)
 
+    packed = {"keys": np.uint64, "places": np.uint16, "split": np.uint8, "nodes": np.int64, "sizes": np.int32, "runs": np.int32}
     return (
-        docs.select("text").mapInArrow(emit, "bucket int, keys binary, nodes binary, sizes binary, frequent binary, places binary")
-        .groupBy("bucket").applyInArrow(meet, "key long, node long, size int, place int")
+        docs.select("text").mapInArrow(emit, "bucket int, " + ", ".join(f"{c} binary" for c in packed))
+        .groupBy("bucket").applyInArrow(meet, _PACKED)
     )
 
 
+_PACKED = "bucket int, node long, size int, keys binary, places binary, split binary, other long, together int"
+
+
+def _packed_sets(
+    bucket: int, keys: np.ndarray, nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, places: np.ndarray, split: np.ndarray, percent: int
+) -> pa.Table:
+    """One row for each set in a bucket, with the keys under which it may meet another component.
+
+    ``split`` marks keys whose sets are dealt to several buckets; they always stay.
+    ``other`` is a set of another component and of fitting size that shares many keys,
+    ``together`` their number. Some keys propose such a set each, and the best one counts.
+    """
+    mixed = mix_bits(roots.view(np.uint64) ^ keys)
+    order = np.lexsort((mix_bits(nodes.view(np.uint64) ^ keys), mixed, keys))
+    key_starts = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    run_starts = key_starts | (np.diff(mixed[order], prepend=~mixed[order[:1]]) != 0)
+    runs_of_key = np.add.reduceat(run_starts, np.flatnonzero(key_starts)) if len(order) else np.zeros(0, int)
+    stays = (runs_of_key[np.cumsum(key_starts) - 1] > 1) | (split[order] > 0)
+    order, key_starts, run_starts = order[stays], key_starts[stays], run_starts[stays]
+    node, row, held = np.unique(nodes[order], return_inverse=True, return_counts=True)
+    size = np.zeros(len(node), np.int64)
+    size[row] = sizes[order]
+
+    # The first set of the next component under each key, after the last one that of the first.
+    runs, key = np.flatnonzero(run_starts), np.cumsum(key_starts) - 1
+    following = np.append(runs[1:], 0)
+    last = np.append(key[runs[1:]] != key[runs[:-1]], True)[: len(runs)]
+    following[: len(runs)][last] = np.flatnonzero(key_starts)[key[runs[last]]]
+    partner = row[following[np.cumsum(run_starts) - 1]]
+
+    by_set = np.argsort(row, kind="stable")
+    begins = np.cumsum(held) - held
+    proposing = by_set[np.arange(len(row)) - np.repeat(begins, held) < PROPOSERS]
+    one, two = row[proposing], partner[proposing]
+    fits = (one != two) & (np.maximum(size[one], size[two]) * percent <= np.minimum(size[one], size[two]) * 100)
+    pairs = np.unique(one[fits] * len(node) + two[fits])
+    other, together = np.full(len(node), -1), np.zeros(len(node), np.int32)
+    if len(pairs):
+        one, two = np.divmod(pairs, len(node))
+        n_keys = key[-1] + 1
+        known = np.sort(row * n_keys + key)
+        begin = np.cumsum(held[one]) - held[one]
+        own = key[by_set[np.arange(held[one].sum()) - np.repeat(begin - begins[one], held[one])]]
+        sought = np.repeat(two, held[one]) * n_keys + own
+        common = np.add.reduceat(known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought, begin)
+        best = np.lexsort((common, one))
+        other[one[best]], together[one[best]] = two[best], common[best]
+    spans = list(zip(begins, begins + held))
+    packed = {name: x[order][by_set] for name, x in (("keys", keys), ("places", places), ("split", split))}
+    return pa.table({
+        "bucket": pa.array(np.full(len(node), bucket, np.int32)), "node": node, "size": size.astype(np.int32),
+        **{name: pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for name, x in packed.items()},
+        "other": pa.array(node[other] if len(node) else node, pa.int64(), mask=other < 0), "together": together,
+    })
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Keys, places and marks of split keys of a bucket's sets, and each one's row."""
+    parts = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("places", np.uint16), ("split", np.uint8)))
+    return *parts, np.repeat(np.arange(len(table)), [len(k) for k in table["split"].to_pylist()])
+
+
+def _close_pairs(table: pa.Table, percent: int, best: bool) -> pa.Table:
+    """``a, b, close``: sets of different components that meet in a bucket and, by their profiles, can be similar.
+
+    ``close`` bounds their similarity; with ``best``, only the closest ``a`` of each ``b`` comes.
+    """
+    keys, places, _, row = _unpacked(table)
+    order = np.argsort(keys, kind="stable")
+    keys, places, row = keys[order], places[order].astype(np.int64), row[order]
+    size, root = table["size"].to_numpy().astype(np.int64), table["root"].to_numpy()
+    profile = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
+    open_ended, total = (profile == 255).any(1), profile.sum(1, dtype=np.int64)
+    ends = np.searchsorted(keys, keys, "right")
+    left, step = np.arange(len(keys)), 0
+    found: list[np.ndarray] = [np.zeros(0, np.int64)]
+    while len(left):  # pairs of sets that stand ``step`` places apart under their key
+        step += 1
+        left = left[left + step < ends[left]]
+        a, b = row[left], row[left + step]
+        overlap = -(-(size[a] + size[b]) * percent // (100 + percent))
+        fits = (root[a] != root[b]) & (size[a] - places[left] >= overlap) & (size[b] - places[left + step] >= overlap)
+        fits &= np.maximum(size[a], size[b]) * percent <= np.minimum(size[a], size[b]) * 100
+        pairs = np.unique(np.minimum(a, b)[fits] * len(size) + np.maximum(a, b)[fits])
+        for part in np.array_split(pairs, len(pairs) // 50_000 + 1):
+            a, b = np.divmod(part, len(size))
+            shared = np.minimum(profile[a], profile[b]).sum(1, dtype=np.int64)
+            found.append(part[open_ended[a] | open_ended[b] | (100 * shared >= percent * (total[a] + total[b] - shared))])
+    a, b = np.divmod(np.unique(np.concatenate(found)), max(1, len(size)))
+    close = np.zeros(len(a))
+    for i in range(0, len(a), 50_000):
+        part = slice(i, i + 50_000)
+        shared = np.minimum(profile[a[part]], profile[b[part]]).sum(1, dtype=np.int64)
+        close[part] = shared / (total[a[part]] + total[b[part]] - shared)
+    if best:
+        a, b, close = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(close, 2)
+        order = np.lexsort((a, close, b))
+        order = order[np.diff(b[order], append=-1) != 0]
+        a, b, close = a[order], b[order], close[order]
+    node = table["node"].to_numpy()
+    return pa.table({"a": node[a], "b": node[b], "close": close})
+
+
 _SALT = 0x9FB21C651E98DF25
 
 
@@ -239,7 +347,7 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int
     """Those of ``pairs`` (``a, b``) whose texts' sets are similar.
 
     Profiles bound what two sets can share; only where that is enough are texts
-    fetched and the sets themselves compared.
+    fetched. The text of each ``a`` comes once and is followed by those of its ``b``.
     """
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,11 +362,15 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(chosen)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leader = np.zeros(0, np.uint64)
         for batch in batches:
-            one, other = (shingle_sets(batch.column(c).to_pylist()) for c in ("text_a", "text_b"))
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(one, other)], np.int64) - common
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(100 * common >= percent * union))
+            similar = []
+            for follows, own in zip(batch.column("follows").to_pylist(), shingle_sets(batch.column("text").to_pylist())):
+                if not follows:
+                    leader = own
+                common = len(np.intersect1d(leader, own, assume_unique=True)) if follows else 0
+                similar.append(follows and 100 * common >= percent * (len(leader) + len(own) - common))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("node")], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     profiles = holders.select("node", "profile")
     profile_a, profile_b = profiles.toDF("a", "profile_a"), profiles.toDF("b", "profile_b")
@@ -266,14 +378,19 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int
         pairs.select("a", "b").join(profile_a, "a").join(profile_b, "b")
         .select("a", "b", "profile_a", "profile_b").mapInArrow(possible, "a long, b long")
     )
-    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = keep_small(_texts(docs, holders.join(nodes, "node").drop("profile")))
-    text_a, text_b = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return keep_small(near.join(text_a, "a").join(text_b, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
+    large = keep_small(near.groupBy("a").count().where(F.col("count") > TEXTS_PER_LEADER).select("a", F.ceil(F.col("count") / TEXTS_PER_LEADER).alias("parts")))
+    dealt = near.join(large, "a", "left").select("a", "b", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).alias("part"))
+    wanted = (
+        dealt.select("a", "part", F.lit(False).alias("follows"), F.col("a").alias("node")).distinct()
+        .unionByName(dealt.select("a", "part", F.lit(True).alias("follows"), F.col("b").alias("node")))
+    )
+    texts = _texts(docs, keep_small(wanted.join(holders.drop("profile"), "node")))
+    in_turn = texts.repartition("a", "part").sortWithinPartitions("a", "part", "follows")
+    return keep_small(in_turn.select("a", "node", "follows", "text").mapInArrow(compare, "a long, b long"))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, text`` for the documents named in ``wanted`` (``node, doc_id, text_key``).
+    """``wanted`` (``doc_id, text_key`` and more) with the ``text`` of the documents that it names.
 
     A filter of fixed size keeps nearly all other texts out of the join.
     """
@@ -294,7 +411,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(shared.value[number + 1, bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0))
 
     picked = docs.select("doc_id", "text_key", "text").mapInArrow(pick, "doc_id long, text_key long, text string")
-    return null_safe_join(picked, wanted, ["doc_id", "text_key"]).dropDuplicates(["node"]).select("node", "text")
+    return null_safe_join(picked, wanted, ["doc_id", "text_key"])
 
 
 def _sizes_fit(percent: int) -> Column:
@@ -310,61 +427,21 @@ def _enough_follows(percent: int) -> Column:
     return (F.col("size") - F.col("place") >= overlap) & (F.col("other_size") - F.col("other_place") >= overlap)
 
 
-def _share_enough(boundary: int, percent: int) -> Column:
-    """Whether two sets that share this many keys (``pairs``, ``singles``) can be similar.
-
-    The last of either set's leading tokens comes first in the order of all tokens.
-    Up to it, what the sets share is among their keys; after it, they share at most
-    what is left of that set.
-    """
-    def up(x: Column, by: int) -> Column:
-        return F.ceil(x / by)
-
-    overlap = up((F.col("size") + F.col("other_size")) * percent, 100 + percent)
-    left = up(F.greatest("size", "other_size") * percent, 100)
-    of_pairs = F.greatest(overlap - left + 2, F.lit(2))
-    return F.when(
-        F.greatest("size", "other_size") <= boundary, F.col("pairs") * 2 >= of_pairs * (of_pairs - 1)
-    ).otherwise(F.col("singles") >= F.greatest(overlap - left + 1, F.lit(1)))
-
-
-def _shared_keys(meetings: DataFrame) -> DataFrame:
-    """``node, other, size, other_size`` of sets that meet, with the numbers of ``pairs`` and ``singles`` they meet under."""
-    return meetings.groupBy("node", "other", "size", "other_size").agg(
-        F.count_if(F.col("key") >= 0).alias("pairs"), F.count_if(F.col("key") < 0).alias("singles")
-    )
+def _split_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: sets of different components that meet under a key whose sets are dealt to several buckets."""
 
+    def split_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, places, split, row = _unpacked(pa.Table.from_batches([batch]))
+            chosen = split > 0
+            sets = [batch.column(c).to_numpy()[row[chosen]] for c in ("node", "size", "root")]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[chosen].view(np.int64), places[chosen].astype(np.int32), *sets)], names=["key", "place", "node", "size", "root"])
 
-def _still_apart(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """The keys under which sets of different components meet, with each set's ``root``."""
-    rooted = met.join(roots, "node", "left").select("key", "node", "size", "place", F.coalesce("root", "node").alias("root"))
-    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    return keep_small(rooted.join(mixed, "key"))
-
-
-def _work_left(apart: DataFrame, percent: int) -> tuple[int, float]:
-    """Rows of ``apart`` that can be a first meeting of sets of one size, and how many pairs of different components they make."""
-    early = F.col("size") - F.col("place") >= F.ceil(F.col("size") * 2 * percent / (100 + percent))
-    members = apart.where(early).groupBy("key", "root").agg(F.count("*").cast("double").alias("n"))
-    keys = members.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
-    row = keys.agg(F.sum("n").alias("n"), F.sum((F.col("n") * F.col("n") - F.col("within")) / 2).alias("pairs")).first()
-    return int(row["n"] or 0), row["pairs"] or 0.0
-
-
-def _with_leaders(apart: DataFrame, turn: int, boundary: int, percent: int) -> DataFrame:
-    """``a, b``: every set with the leader that it shares most keys with.
-
-    Any set may lead a key; each turn draws other ones. A leader need not lead all
-    keys that it shares with a set, so similar ones can be passed over here.
-    """
-    drawn = [F.min(F.struct(F.xxhash64(F.lit(turn * LEADERS + i), "node"), "node", "size", "root")) for i in range(LEADERS)]
-    leaders = apart.groupBy("key").agg(F.array_distinct(F.array(*[F.struct(d["node"].alias("other"), d["size"].alias("other_size"), d["root"].alias("other_root")) for d in drawn])).alias("leaders"))
-    leaders = leaders.select("key", F.inline("leaders"))
-    met = apart.join(leaders, "key").where((F.col("root") != F.col("other_root")) & _sizes_fit(percent))
+    one = apart.where("ltrim('0', hex(split)) <> ''").mapInArrow(split_keys, "key long, place int, node long, size int, root long")
+    other = one.toDF("key", "other_place", "other", "other_size", "other_root")
     return (
-        _shared_keys(met).where(_share_enough(boundary, percent))
-        .groupBy("node").agg(F.max_by("other", F.struct(F.col("pairs") + F.col("singles"), "other")).alias("other"))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+        one.join(other, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent) & _enough_follows(percent))
+        .select(F.col("node").alias("a"), F.col("other").alias("b"))
     )
 
 
@@ -379,6 +456,13 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     ``doc_id`` and ``text`` are ignored.
     """
     kind = type_of(docs, "doc_id")
+    return _grouped(docs, percent).select(
+        F.col("doc_id").cast(kind).alias("doc_id"), "n_shingles", F.coalesce("first.doc_id", "doc_id").cast(kind).alias("component_id")
+    )
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, first`` of every document; ``first`` is its group's smallest id with that text's key."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     survey = keep_small(_survey(rows))
     own = survey.where("slice is null").select("doc_id", "text_key", "n_shingles", "node", "profile")
@@ -394,38 +478,46 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("node", "d.*")
     )
 
-    # Sets are compared with a few leaders as long as that spares more pairs than it costs.
-    apart = met.withColumn("root", F.col("node"))
-    links = roots = None
-    turn, before, (rows_left, pairs_left) = 0, float("inf"), _work_left(apart, percent)
-    while pairs_left > WORTH_A_TURN * rows_left and 2 * pairs_left <= before:
-        more = _similar(_with_leaders(apart, turn, boundary, percent), holders, rows, percent)
+    def next_turn(table: pa.Table) -> pa.Table:
+        keys, places, split, row = _unpacked(table)
+        nodes, roots, sizes = (table[c].to_numpy()[row] for c in ("node", "root", "size"))
+        return _packed_sets(table["bucket"][0].as_py(), keys, nodes, roots, sizes, places, split, percent)
+
+    def close_pairs(best: bool) -> DataFrame:
+        return apart.join(profiles, "node").groupBy("bucket").applyInArrow(lambda table: _close_pairs(table, percent, best), "a long, b long, close double")
+
+    profiles = holders.select("node", "profile")
+    partners = met.where("other is not null").groupBy(F.col("node").alias("b")).agg(F.max_by("other", F.struct("together", "other")).alias("a"))
+    links = None
+    while True:
+        partners = keep_small(partners.select("a", "b"))
+        more = _similar(partners, holders, rows, percent)
         links = more if links is None else links.unionByName(more)
         roots = keep_small(components(links))
-        apart = _still_apart(met, roots)
-        turn, before, (rows_left, pairs_left) = turn + 1, pairs_left, _work_left(apart, percent)
-
-    # Then all pairs under a key that are still apart, so that none is missed.
-    others = apart.select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("place").alias("other_place"), F.col("root").alias("other_root"))
-    rest = (
-        apart.join(others, "key").where((F.col("root") < F.col("other_root")) & _sizes_fit(percent) & _enough_follows(percent))
-        .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-    )
-    more = _similar(rest, holders, rows, percent)
-    if links is None or more.limit(1).count():
-        roots = components(more if links is None else links.unionByName(more))
+        rooted = met.drop("other", "together").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        met = keep_small(rooted.groupBy("bucket").applyInArrow(next_turn, _PACKED))
+        apart = met.drop("other", "together").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        if more.count() * WORTH_A_TURN <= partners.count():
+            break
+        partners = close_pairs(best=True).groupBy("b").agg(F.max_by("a", F.struct("close", "a")).alias("a"))
+
+    # Then all pairs that are still apart, so that none is missed.
+    more = _similar(close_pairs(best=False).select("a", "b").unionByName(_split_pairs(apart, percent)).distinct(), holders, rows, percent)
+    if more.limit(1).count():
+        roots = components(links.unionByName(more))
 
     grouped = own.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "root", "left").select(
-        F.col("doc_id").cast(kind).alias("doc_id"), "n_shingles", F.coalesce("component_id", "doc_id").cast(kind).alias("component_id")
-    )
+    named = grouped.where("root is not null and doc_id is not null")
+    names = named.groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    return grouped.join(names, "root", "left").select("doc_id", "text_key", "n_shingles", "first")
 
 
 def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest id; all columns kept.
 
-    Documents without words and those without an id all stay.
+    Documents without words and those without an id all stay. Of rows with the same id
+    but other texts, only the similar ones go; rows equal in both stay or go together.
     """
-    copies = similar_groups(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["_copy_id"], "left_anti")
+    copies = _grouped(docs, percent).where(F.col("first") != F.struct("doc_id", "text_key")).where("doc_id is not null")
+    copies = copies.select(F.col("doc_id").alias("_copy_id"), F.col("text_key").alias("_copy_text")).distinct()
+    return docs.join(copies, (docs["doc_id"] == copies["_copy_id"]) & (F.xxhash64(docs["text"]) == copies["_copy_text"]), "left_anti")

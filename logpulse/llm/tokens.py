@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+from logpulse.llm.worker import keep_in_worker
+
 #: Words whose ids a worker process keeps at most, in two generations of half as many.
 CACHED_WORDS = 700_000
 #: Longer words hardly ever come again; they are encoded each time.
@@ -151,12 +153,6 @@ def _packed(ids: list[int]) -> bytes:
     return b"".join([i.to_bytes(4, "little") for i in ids])
 
 
-_encoders: dict[int, Encoder] = {}
-
-
 def encoder(spec: str) -> Encoder:
     """The worker process's encoder for a vocabulary; its cache of words lives on between tasks."""
-    key = hash(spec)
-    if key not in _encoders:
-        _encoders[key] = Encoder(spec)
-    return _encoders[key]
+    return keep_in_worker(("encoder", hash(spec)), lambda: Encoder(spec))

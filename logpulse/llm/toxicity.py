@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.folds import held_out, sample_ids, texts_of
 from logpulse.llm.frames import type_of
+from logpulse.llm.worker import keep_in_worker
 
 BUCKETS = 1 << 17
 LENGTHS = (3, 4, 5)
@@ -218,16 +219,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, most_learned: int = MOST_LEAR
     return docs.mapInArrow(pick, docs.schema)
 
 
-_scorers: dict[bytes, Scorer] = {}
-
-
 def _scores(shared: Broadcast, batch: pa.RecordBatch) -> list[float]:
     """Scores of a batch; a worker process keeps the scorer of the last model, with the words it has met."""
     if shared.value is None:
         return [0.0] * batch.num_rows
     name, leanings, bias = shared.value
-    if name not in _scorers:
-        _scorers.clear()
-        _scorers[name] = Scorer(leanings, bias)
-    scorer = _scorers[name]
+    scorer = keep_in_worker(("toxicity", name), lambda: Scorer(leanings, bias))
     return [scorer.score(t or "") for t in batch.column("text").to_pylist()]

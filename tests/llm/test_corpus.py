@@ -164,9 +164,11 @@ def _sets(rows):
     return out
 
 
-@pytest.mark.parametrize("worth_a_turn", [similar.WORTH_A_TURN, 0])  # with 0, leaders are always tried first
-def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatch, worth_a_turn):
+# With 0, all pairs are left after one turn; with one set a key, frequent keys are split over buckets.
+@pytest.mark.parametrize("worth_a_turn, sets_per_key", [(similar.WORTH_A_TURN, similar.SETS_PER_KEY), (0, similar.SETS_PER_KEY), (0, 1)])
+def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatch, worth_a_turn, sets_per_key):
     monkeypatch.setattr(similar, "WORTH_A_TURN", worth_a_turn)
+    monkeypatch.setattr(similar, "SETS_PER_KEY", sets_per_key)
     rng = random.Random(8)
     made = list(rows)
     for start in range(12):  # groups of edited copies, some just above and some just below the limit
@@ -174,6 +176,9 @@ def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatc
         for i in range(6):
             text = [w if rng.random() > 0.02 else "new" for w in text]
             made.append((1000 + start * 10 + i, " ".join(text), None, 1, "x", 2))
+    common = words(rng, 60).split()
+    for i in range(40):  # one large group, whose sets differ in one or two places each
+        made.append((2000 + i, " ".join(f"new{i}" if rng.random() < 0.025 else w for w in common), None, 1, "x", 2))
     table = spark.createDataFrame(made, DOCS).repartition(4)
     got = similar.similar_groups(table).toPandas()
     sets = _sets(made)
@@ -193,6 +198,14 @@ def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatc
     assert similar.drop_similar(table).columns == table.columns
 
 
+def test_only_the_near_copy_of_a_repeated_id_goes(spark):
+    rng = random.Random(5)
+    text = words(rng, 80)
+    made = [(1, text), (6, text + " more"), (6, words(rng, 50)), (6, None), (7, "")]
+    left = similar.drop_similar(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(left, key=str) == sorted(made[:1] + made[2:], key=str)
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 90), (95, 100), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in components.components(links).collect()}
