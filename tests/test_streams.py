@@ -2,12 +2,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from logpulse.__main__ import main
 from logpulse.jobs import access
 from logpulse.plans import access_jobs as J
 from logpulse.schemas import CLICK_MESSAGES, TEXT_LINES
 from logpulse.sinks.versions import FolderTable
+from logpulse.streaming import access as SA
 from logpulse.streaming import clicks as SC
 from logpulse.streaming import counters as SK
 from logpulse.streaming import reports as SR
@@ -249,3 +251,22 @@ def test_streamed_rankings_equal_those_of_the_whole_log(spark, data_root, scratc
     rejected = spark.read.parquet(f"{scratch}/out/rejects").select("server", "file_name", "line_no").distinct().count()
     assert rejected == access.access_log_rejects(spark, tables).count()
     assert all(name.endswith("/merged") for name in FolderTable(spark, f"{scratch}/out/facts").state()["parts"])
+
+
+def test_streamed_cleaner_parses_each_line_once(spark, scratch, monkeypatch):
+    """Made-up lines: one that becomes a fact and two that are rejected."""
+    good = '1.2.3.4 - - [01/Mar/2024:08:00:46 +0800] "GET /video/7 HTTP/1.1" 200 42 "www.coursehub.example" "http://www.coursehub.example/video/7" - "agent"'
+    land_text(f"{scratch}/in", "1.txt", [good, "short line", ""])
+    parsed, parse = spark.sparkContext.accumulator(0), SA.A.parse_access_lines
+
+    def count(line):
+        parsed.add(1)
+        return line
+
+    counted = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(SA.A, "parse_access_lines", lambda log, *rest: parse(log.withColumn("line", counted("line")), *rest))
+    ranges = spark.createDataFrame([(0, 1 << 31, "Nowhere")], "start_ip long, end_ip long, city string")
+    run(SA.clean_access_stream(SS.stream_files(spark, f"{scratch}/in"), ranges, f"{scratch}/facts", f"{scratch}/rejects", f"{scratch}/ck"))
+    assert [(r.cms_id, r.traffic, r.city) for r in spark.read.parquet(f"{scratch}/facts").collect()] == [(7, 42, "Nowhere")]
+    assert sorted(r.line for r in spark.read.parquet(f"{scratch}/rejects").collect()) == ["", "short line"]
+    assert parsed.value == 3
