@@ -39,6 +39,8 @@ SLICE = 1 << 16
 FAN_IN = 512
 #: Parts of the token space whose tokens are counted for each set; 255 stands for that many or more.
 PROFILE = 256
+#: Tokens in a part from which on a set is also counted in finer ones: with more, unlike sets look alike.
+TOKENS_PER_PART = 8
 #: Bits of the filter that picks texts to compare, in maps of 32,768 bits.
 FILTER_MAPS = 1024
 #: Sizes up to which listing pairs of tokens is considered.
@@ -105,8 +107,26 @@ def _survey(docs: DataFrame) -> DataFrame:
 
 
 def _profile(shingles: np.ndarray) -> bytes:
-    """How many of a set's tokens fall into each part of the token space."""
-    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes()
+    """How many of a set's tokens fall into each part of the token space; for a large set, then also into finer parts."""
+    parts = [PROFILE]
+    while len(shingles) > TOKENS_PER_PART * parts[-1]:
+        parts = [PROFILE, 2 * parts[-1]]
+    shifts = [np.uint64(65 - n.bit_length()) for n in parts]
+    counts = [np.bincount((shingles >> shift).astype(np.int64), minlength=n) for n, shift in zip(parts, shifts)]
+    return np.minimum(np.concatenate(counts), 255).astype(np.uint8).tobytes()
+
+
+def _fine_parts_fit(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether the finer parts of two profiles, if both have some, allow their sets to be similar."""
+    if min(len(one), len(other)) == PROFILE:
+        return True
+    a, b = (np.frombuffer(p, np.uint8, offset=PROFILE) for p in (one, other))
+    if (a == 255).any() or (b == 255).any():
+        return True
+    parts = min(len(a), len(b))
+    a, b = (x.reshape(parts, -1).sum(1, dtype=np.int64) for x in (a, b))
+    shared = np.minimum(a, b).sum()
+    return bool(100 * shared >= percent * (a.sum() + b.sum() - shared))
 
 
 def _add_slices(table: pa.Table) -> pa.Table:
@@ -228,6 +248,7 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
         nodes, sizes = np.repeat(nodes, runs), np.repeat(sizes, runs)
         order = np.lexsort((nodes, keys))
         order = order[(np.diff(keys[order], prepend=~keys[order[:1]]) != 0) | (np.diff(nodes[order], prepend=~nodes[order[:1]]) != 0)]
+        order = order[_meets_fitting(keys[order], sizes[order], places[order], percent) | (split[order] > 0)]
         return _packed_sets(table["bucket"][0].as_py(), keys[order], nodes[order], nodes[order], sizes[order], places[order], split[order], percent)
 
     packed = {"keys": np.uint64, "places": np.uint16, "split": np.uint8, "nodes": np.int64, "sizes": np.int32, "runs": np.int32}
@@ -237,7 +258,19 @@ def _meetings(docs: DataFrame, counters: np.ndarray, boundary: int, tokens: int,
     )
 
 
-_PACKED = "bucket int, node long, size int, keys binary, places binary, split binary, other long, together int"
+_PACKED = "bucket int, node long, size int, keys binary, places binary, split binary, other long, close double"
+
+
+def _meets_fitting(keys: np.ndarray, sizes: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set meets another one under its key whose size allows both to be similar; ``keys`` are sorted."""
+    size = sizes.astype(np.int64)
+    least = _least_overlap(size, percent)
+    # What follows the key in the set has to hold all that both share.
+    most = np.minimum(size * 100 // percent, (size - places) * (100 + percent) // percent - size)
+    key = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32
+    met = np.sort(key + size)
+    found = np.searchsorted(met, key + np.maximum(most, 0), "right") - np.searchsorted(met, key + least)
+    return found > (size <= most)
 
 
 def _packed_sets(
@@ -247,7 +280,7 @@ def _packed_sets(
 
     ``split`` marks keys whose sets are dealt to several buckets; they always stay.
     ``other`` is a set of another component and of fitting size that shares many keys,
-    ``together`` their number. Some keys propose such a set each, and the best one counts.
+    ``close`` their number. Some keys propose such a set each, and the best one counts.
     """
     mixed = mix_bits(roots.view(np.uint64) ^ keys)
     order = np.lexsort((mix_bits(nodes.view(np.uint64) ^ keys), mixed, keys))
@@ -273,7 +306,7 @@ def _packed_sets(
     one, two = row[proposing], partner[proposing]
     fits = (one != two) & (np.maximum(size[one], size[two]) * percent <= np.minimum(size[one], size[two]) * 100)
     pairs = np.unique(one[fits] * len(node) + two[fits])
-    other, together = np.full(len(node), -1), np.zeros(len(node), np.int32)
+    other, close = np.full(len(node), -1), np.zeros(len(node))
     if len(pairs):
         one, two = np.divmod(pairs, len(node))
         n_keys = key[-1] + 1
@@ -283,13 +316,13 @@ def _packed_sets(
         sought = np.repeat(two, held[one]) * n_keys + own
         common = np.add.reduceat(known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought, begin)
         best = np.lexsort((common, one))
-        other[one[best]], together[one[best]] = two[best], common[best]
+        other[one[best]], close[one[best]] = two[best], common[best]
     spans = list(zip(begins, begins + held))
     packed = {name: x[order][by_set] for name, x in (("keys", keys), ("places", places), ("split", split))}
     return pa.table({
         "bucket": pa.array(np.full(len(node), bucket, np.int32)), "node": node, "size": size.astype(np.int32),
         **{name: pa.array([x[a:b].tobytes() for a, b in spans], pa.binary()) for name, x in packed.items()},
-        "other": pa.array(node[other] if len(node) else node, pa.int64(), mask=other < 0), "together": together,
+        "other": pa.array(node[other] if len(node) else node, pa.int64(), mask=other < 0), "close": close,
     })
 
 
@@ -340,6 +373,25 @@ def _close_pairs(table: pa.Table, percent: int, best: bool) -> pa.Table:
     return pa.table({"a": node[a], "b": node[b], "close": close})
 
 
+def _still_apart(table: pa.Table, percent: int) -> pa.Table:
+    """A bucket's sets that may still be similar to one of another component, with the closest one as ``other``.
+
+    Components only grow, so a set without such a partner will not find one here later.
+    Sets with a key that is dealt to several buckets always stay.
+    """
+    keys, places, split, row = _unpacked(table)
+    nodes, roots, sizes = (table[c].to_numpy()[row] for c in ("node", "root", "size"))
+    met = _packed_sets(table["bucket"][0].as_py(), keys, nodes, roots, sizes, places, split, percent).drop_columns(["other", "close"])
+    own = table.select(["node", "root", "profile"]).sort_by("node")
+    own = own.take(np.searchsorted(own["node"].to_numpy(), met["node"].to_numpy()))
+    pairs = _close_pairs(met.append_column("root", own["root"]).append_column("profile", own["profile"]), percent, True)
+    at = np.searchsorted(met["node"].to_numpy(), pairs["b"].to_numpy())
+    other, close, paired = np.zeros(len(met), np.int64), np.zeros(len(met)), np.zeros(len(met), bool)
+    other[at], close[at], paired[at] = pairs["a"].to_numpy(), pairs["close"].to_numpy(), True
+    met = met.append_column("other", pa.array(other, mask=~paired)).append_column("close", pa.array(close))
+    return met.filter(pa.array(paired | np.array([any(s) for s in met["split"].to_pylist()], bool)))
+
+
 _SALT = 0x9FB21C651E98DF25
 
 
@@ -352,14 +404,15 @@ def _similar(pairs: DataFrame, holders: DataFrame, docs: DataFrame, percent: int
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, other = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE) for c in ("profile_a", "profile_b")
-            )
+            profiles = [batch.column(c).to_pylist() for c in ("profile_a", "profile_b")]
+            one, other = (np.frombuffer(b"".join(p[:PROFILE] for p in ps), np.uint8).reshape(-1, PROFILE) for ps in profiles)
             least = np.minimum(one, other)
             shared, total = least.sum(1, dtype=np.int64), one.sum(1, dtype=np.int64) + other.sum(1, dtype=np.int64)
             open_ended = (one == 255).any(1) | (other == 255).any(1)
-            chosen = pa.array(open_ended | (100 * shared >= percent * (total - shared)))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(chosen)
+            chosen = open_ended | (100 * shared >= percent * (total - shared))
+            for i in np.flatnonzero(chosen):
+                chosen[i] = _fine_parts_fit(profiles[0][i], profiles[1][i], percent)
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(chosen))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader = np.zeros(0, np.uint64)
@@ -478,31 +531,28 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
         .select("node", "d.*")
     )
 
-    def next_turn(table: pa.Table) -> pa.Table:
-        keys, places, split, row = _unpacked(table)
-        nodes, roots, sizes = (table[c].to_numpy()[row] for c in ("node", "root", "size"))
-        return _packed_sets(table["bucket"][0].as_py(), keys, nodes, roots, sizes, places, split, percent)
-
-    def close_pairs(best: bool) -> DataFrame:
-        return apart.join(profiles, "node").groupBy("bucket").applyInArrow(lambda table: _close_pairs(table, percent, best), "a long, b long, close double")
+    def rooted() -> DataFrame:
+        coarse = F.substring("profile", 1, PROFILE).alias("profile")
+        sets = holders.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), coarse)
+        return met.drop("other", "close").join(sets, "node")
 
-    profiles = holders.select("node", "profile")
-    partners = met.where("other is not null").groupBy(F.col("node").alias("b")).agg(F.max_by("other", F.struct("together", "other")).alias("a"))
     links = None
     while True:
-        partners = keep_small(partners.select("a", "b"))
+        partners = keep_small(
+            met.where("other is not null").groupBy(F.col("node").alias("b")).agg(F.max_by("other", F.struct("close", "other")).alias("a")).select("a", "b")
+        )
         more = _similar(partners, holders, rows, percent)
         links = more if links is None else links.unionByName(more)
         roots = keep_small(components(links))
-        rooted = met.drop("other", "together").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        met = keep_small(rooted.groupBy("bucket").applyInArrow(next_turn, _PACKED))
-        apart = met.drop("other", "together").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        met = keep_small(rooted().groupBy("bucket").applyInArrow(lambda table: _still_apart(table, percent), _PACKED))
+        holders = keep_small(holders.join(met.select("node").distinct(), "node", "left_semi"))
         if more.count() * WORTH_A_TURN <= partners.count():
             break
-        partners = close_pairs(best=True).groupBy("b").agg(F.max_by("a", F.struct("close", "a")).alias("a"))
 
     # Then all pairs that are still apart, so that none is missed.
-    more = _similar(close_pairs(best=False).select("a", "b").unionByName(_split_pairs(apart, percent)).distinct(), holders, rows, percent)
+    apart = rooted()
+    pairs = apart.groupBy("bucket").applyInArrow(lambda table: _close_pairs(table, percent, False), "a long, b long, close double")
+    more = _similar(pairs.select("a", "b").unionByName(_split_pairs(apart.drop("profile"), percent)).distinct(), holders, rows, percent)
     if more.limit(1).count():
         roots = components(links.unionByName(more))
 

@@ -198,6 +198,30 @@ def test_similar_groups_equal_brute_force(spark, docs, rows, nothing, monkeypatc
     assert similar.drop_similar(table).columns == table.columns
 
 
+def test_sets_of_unlike_size_do_not_meet(spark):
+    rng = random.Random(11)
+    passage = words(rng, 30)
+    texts = [passage, f"{passage} {words(rng, 200)}", words(rng, 60), f"{passage} {words(rng, 3)}"]
+    counters = np.zeros(similar.COUNTERS)
+
+    def met(*chosen):
+        rows = spark.createDataFrame([(i, texts[i]) for i in chosen], "doc_id long, text string")
+        return similar._meetings(rows, counters, 2, 400, 75).select("node").distinct().count()
+
+    assert met(0, 1, 2) == 0 and met(0, 1, 2, 3) == 2
+
+
+def test_profiles_tell_large_sets_apart():
+    rng = np.random.default_rng(3)
+    one, other = (np.unique(rng.integers(0, 1 << 64, 20_000, np.uint64)) for _ in range(2))
+    near = np.unique(np.concatenate([one[rng.random(len(one)) < 0.9], other[:500]]))
+    shorter = one[rng.random(len(one)) < 0.8][:16_000]
+    profile = {name: similar._profile(s) for name, s in (("one", one), ("other", other), ("near", near), ("shorter", shorter))}
+    assert not similar._fine_parts_fit(profile["one"], profile["other"], 75)
+    assert similar._fine_parts_fit(profile["one"], profile["near"], 75) and similar._fine_parts_fit(profile["shorter"], profile["one"], 75)
+    assert similar._fine_parts_fit(profile["one"], similar._profile(one[:1000]), 75)  # without finer parts nothing is ruled out
+
+
 def test_only_the_near_copy_of_a_repeated_id_goes(spark):
     rng = random.Random(5)
     text = words(rng, 80)
