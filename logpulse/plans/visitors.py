visitor_sessions: clean the log once and join only session starts

Symptom: visitor_sessions shuffled 535 MB for 0.04 GB of log, and read and parsed the log three times.
Evidence: The plan had 14 exchanges. Time slices were built once for the totals and again for the join that finds each video's session; different NULL filters kept Spark from sharing the cleaned log.
Fix: A narrow branch finds the session of each time slice. Requests join it once, NULL-safe, and videos and totals are added up together. No step gathers a visitor's requests in one task.
Effect: at 1 GB of input CPU 1483 -> 843 s, shuffle 5.50 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.44 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 405 -> 436 MB; at 6 GB of input CPU 7242 -> 3692 s, shuffle 32.68 -> 21.39 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 2.66 GB, longest task 62 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1465 -> 779 s, shuffle 5.50 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.44 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 405 -> 436 MB.

@@ -30,35 +30,30 @@ def visitor_sessions(facts: DataFrame) -> DataFrame:
     """One row per session: ``ip, session_start, session_end, city, requests, videos, traffics``.
 
     A request more than half an hour after the visitor's previous one begins a new session.
-    Requests of one time slice are never further apart, so sessions only break between slices.
+    Requests of one time slice are never further apart, so sessions only break between slices
+    and are told apart by their first one. Videos count only for a known address and time.
     """
-    video = F.when(F.col("cms_type") == "video", F.col("cms_id"))
-    parts = (
-        facts.groupBy("ip", _slice(wall_seconds("time")).alias("slice"), video.alias("video"))
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.min("city").alias("city"),
-             F.count(F.lit(1)).alias("requests"), F.sum("traffic").alias("traffics"))
-    )
+    timed = facts.withColumn("at", wall_seconds("time")).withColumn("slice", _slice(F.col("at")))
     by_time = Window.partitionBy("ip").orderBy("slice")
-    gap = wall_seconds("first") - wall_seconds(F.lag("last").over(by_time))
-    slices = (
-        parts.groupBy("ip", "slice")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("city").alias("city"),
-             F.sum("requests").alias("requests"), F.sum("traffics").alias("traffics"))
-        .withColumn("begins", F.when(F.coalesce(gap > SESSION_GAP, F.lit(True)), F.col("first")))
-        .withColumn("session_start", F.last("begins", ignorenulls=True).over(by_time))
-    )
-    watched = (
-        parts.where(F.col("video").isNotNull()).select("ip", "slice", "video")
-        .join(slices.select("ip", "slice", "session_start"), ["ip", "slice"])
-        .select("ip", "session_start", "video").distinct()
-        .groupBy("ip", "session_start").agg(F.count(F.lit(1)).alias("videos"))
+    gap = F.col("first") - F.lag("last").over(by_time)
+    sessions = (
+        timed.groupBy("ip", "slice").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        .withColumn("begins", F.when(F.coalesce(gap > SESSION_GAP, F.lit(True)), F.col("slice")))
+        .select("ip", "slice", F.last("begins", ignorenulls=True).over(by_time).alias("session"))
     )
-    sessions = slices.groupBy("ip", "session_start").agg(
-        F.max("last").alias("session_end"), F.min("city").alias("city"),
-        F.sum("requests").alias("requests"), F.sum("traffics").cast("bigint").alias("traffics"),
-    )
-    return sessions.join(watched, ["ip", "session_start"], "left").select(
-        "ip", "session_start", "session_end", "city", "requests", F.coalesce("videos", F.lit(0).cast("bigint")).alias("videos"), "traffics"
+    known = F.col("ip").isNotNull() & F.col("slice").isNotNull()
+    requests = timed.select("ip", "slice", "time", "city", "traffic", F.when(known & (F.col("cms_type") == "video"), F.col("cms_id")).alias("video"))
+    # An ordinary join would filter out NULLs on each side in its own way, and Spark would then read and clean the log twice.
+    same_slice = F.col("r.ip").eqNullSafe(F.col("s.ip")) & F.col("r.slice").eqNullSafe(F.col("s.slice"))
+    return (
+        requests.alias("r").join(sessions.alias("s"), same_slice)
+        .groupBy("r.ip", "session", "video")
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.min("city").alias("city"),
+             F.count(F.lit(1)).alias("requests"), F.sum("traffic").alias("traffics"))
+        .groupBy("ip", "session")
+        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.min("city").alias("city"),
+             F.sum("requests").alias("requests"), F.count("video").alias("videos"), F.sum("traffics").cast("bigint").alias("traffics"))
+        .drop("session")
     )
 
 

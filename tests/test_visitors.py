@@ -8,7 +8,9 @@ from itertools import permutations
 import pytest
 
 from logpulse.jobs import access, clicks, visitors
+from logpulse.plans import access as A
 from logpulse.plans import visitors as V
+from logpulse.session import read_table_file
 
 FOLDERS = ["sf0.01", "odd"]
 FACT = "ip string, time string, city string, cms_type string, cms_id bigint, traffic bigint, day string"
@@ -82,6 +84,22 @@ def test_sessions_break_after_more_than_half_an_hour(spark):
     assert V.visitor_sessions(facts.limit(0)).count() == 0
 
 
+def test_sessions_without_address_or_time_count_no_videos(spark):
+    # Made-up requests, some without an address or a time.
+    at = "2024-03-10 22:00:00"
+    rows = [(None, at, "x", "video", 1, 5, "d"), (None, at, "x", "video", 2, 5, "d"), ("a", None, "x", "video", 1, 5, "d"), ("a", at, "x", "video", None, 5, "d"), ("a", at, "x", None, 1, None, "d")]
+    got = {tuple(r) for r in V.visitor_sessions(spark.createDataFrame(rows, FACT)).collect()}
+    assert got == {(None, at, at, "x", 2, 0, 10), ("a", None, None, "x", 1, 0, 5), ("a", at, at, "x", 2, 0, 5)}
+
+
+def test_sessions_read_the_log_once(spark, data_root):
+    log, ranges = (read_table_file(spark, os.path.join(data_root, "sf0.01"), name) for name in ("access_log", "ip_ranges"))
+    found = V.visitor_sessions(A.clean_access_log(log, ranges))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "line_no" in line for line in plan.splitlines()) == 1
+
+
 def test_large_visits_count_in_blocks(spark, monkeypatch):
     # Made-up visits, most of them larger than what is listed pair by pair.
     monkeypatch.setattr(V, "BLOCK_VIDEOS", 20)
